@@ -45,7 +45,8 @@ def _hot_predicate(col: Column, hot: list) -> Column:
     pred = col.isin(values) if values else F.lit(False)
     if any(v is None for v in hot):
         pred = pred | col.isNull()
-    return pred
+    # A null key outside the list must read as "not hot", never as null.
+    return F.coalesce(pred, F.lit(False))
 
 
 def split_skew_join(
@@ -102,3 +103,32 @@ def split_skew_join(
         copied_right, cond([F.col(_SALT) == F.col(f"{_SALT}_r")]), how
     ).select(*out_cols)
     return cold.unionByName(hot)
+
+
+def split_skew_membership(
+    left: DataFrame,
+    right_keys: DataFrame,
+    key: str,
+    how: str = "left_anti",
+    hot_keys: list | None = None,
+) -> DataFrame:
+    """Semi or anti join of ``left`` against the non-null ``key`` values of ``right_keys``.
+
+    Rows of hot left keys are decided by a literal membership test against
+    the hot keys present on the right (a list no longer than the hot list),
+    so they never pile into one join task. Null left keys never match.
+    """
+    if how not in ("left_anti", "left_semi"):
+        raise ValueError(f"unsupported join type {how!r}")
+    right = right_keys.select(key).where(F.col(key).isNotNull())
+    if hot_keys is None:
+        hot_keys = sample_hot_keys(left, key)
+    hot_keys = [k for k in hot_keys if k is not None]
+    if not hot_keys:
+        return left.join(right, key, how).select(*left.columns)
+    present = [r[0] for r in right.where(F.col(key).isin(hot_keys)).distinct().collect()]
+    is_hot = _hot_predicate(F.col(key), hot_keys)
+    is_present = _hot_predicate(F.col(key), present)
+    cold = left.where(~is_hot).join(right.where(~is_hot), key, how).select(*left.columns)
+    hot_rows = left.where(is_hot & (~is_present if how == "left_anti" else is_present))
+    return cold.unionByName(hot_rows)

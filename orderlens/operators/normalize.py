@@ -46,3 +46,21 @@ def enrich_left(headers: DataFrame, customer_rows: DataFrame) -> DataFrame:
     """
     detail = customer_rows.select("mobile_number", "customer_id", "customer_name", "region")
     return split_skew_join(headers, detail, "mobile_number", how="left", null_safe=True)
+
+
+ORDER_HEADERS_SQL = """
+SELECT DISTINCT order_id, mobile_number, order_date_time, total_amount FROM order_lines"""
+
+ORDER_ITEMS_SQL = "SELECT order_id, sku_id, sku_count FROM order_lines"
+
+ENRICH_INNER_SQL = """
+WITH headers AS (SELECT DISTINCT order_id, mobile_number, order_date_time, total_amount FROM order_lines)
+SELECT h.order_id, h.mobile_number, h.order_date_time, h.total_amount,
+       c.customer_id, c.customer_name, c.region
+FROM headers h JOIN customer_records c ON h.mobile_number = c.mobile_number"""
+
+ENRICH_LEFT_SQL = """
+WITH headers AS (SELECT DISTINCT order_id, mobile_number, order_date_time, total_amount FROM order_lines)
+SELECT h.order_id, h.mobile_number, h.order_date_time, h.total_amount,
+       c.customer_id, c.customer_name, c.region
+FROM headers h LEFT JOIN customer_records c ON h.mobile_number IS NOT DISTINCT FROM c.mobile_number"""

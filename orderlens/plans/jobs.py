@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import kpis, normalize
+from orderlens.operators import analytics, approx, kpis, normalize, profiling, quality
 from orderlens.sources import tables
 
 
@@ -75,3 +75,124 @@ def top_spenders_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_spenders_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.top_spenders(_headers(spark, base_dir), _customers(spark, base_dir), "frame")
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def _inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return {name: tables.read_table(spark, base_dir, name) for name in tables.INPUT_TABLES}
+
+
+def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, columns and cells of each input table."""
+    return profiling.table_shape(_inputs(spark, base_dir))
+
+
+def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null values per column of each input table."""
+    return profiling.null_counts(_inputs(spark, base_dir))
+
+
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, type and non-null count per column of each input table."""
+    return profiling.column_profile(_inputs(spark, base_dir))
+
+
+def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first ten order lines in full-column sort order."""
+    return profiling.preview(tables.order_lines(spark, base_dir), 10)
+
+
+def sample_rows(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """Five customer records drawn uniformly, fixed by the seed."""
+    records = profiling.with_file_position(tables.customer_records(spark, base_dir))
+    return profiling.sample_n(records, n, seed, position=["_file", "_row"])
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.data_quality_report(
+        tables.customer_records(spark, base_dir), tables.order_lines(spark, base_dir)
+    )
+
+
+def mobile_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.mobile_conflicts(tables.customer_records(spark, base_dir))
+
+
+def conflicting_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.conflicting_order_totals(_headers(spark, base_dir))
+
+
+def unmatched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unmatched_orders(_headers(spark, base_dir), _customers(spark, base_dir))
+
+
+def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.customers_without_orders(
+        tables.customer_records(spark, base_dir), tables.order_lines(spark, base_dir)
+    )
+
+
+def duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_lines(tables.order_lines(spark, base_dir))
+
+
+def region_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.region_spelling_variants(tables.customer_records(spark, base_dir))
+
+
+def kpi_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.kpi_reconciliation(_headers(spark, base_dir), _customers(spark, base_dir))
+
+
+def order_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.order_size_stats(tables.order_lines(spark, base_dir))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def late_lines_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.late_lines_by_month(tables.order_lines(spark, base_dir))
+
+
+def order_count_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.order_count_by_customer(
+        tables.customer_records(spark, base_dir), _headers(spark, base_dir)
+    )
+
+
+def mobile_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.mobile_lifetime_value(_headers(spark, base_dir))
+
+
+def monthly_regional_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.monthly_regional_revenue(_headers(spark, base_dir), _customers(spark, base_dir))
+
+
+def top_spenders_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_spenders_by_region(_headers(spark, base_dir), _customers(spark, base_dir))
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.customer_cohorts(_headers(spark, base_dir))
+
+
+def sku_quantity_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.sku_quantity_totals(tables.order_lines(spark, base_dir))
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month(tables.order_lines(spark, base_dir))
+
+
+def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_order_total_quantiles(_headers(spark, base_dir), _customers(spark, base_dir))
+
+
+def approx_top_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.frequent_skus(tables.order_lines(spark, base_dir))
