@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import analytics, approx, kpis, normalize, profiling, quality
-from orderlens.sources import tables
+from orderlens.operators import customers as customer_ops
+from orderlens.plans import maintenance, reports
+from orderlens.plans.storage import fresh_dir
+from orderlens.sources import csv_feed, tables, xml_feed
 
 
 def _headers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,3 +199,97 @@ def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_top_skus(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.frequent_skus(tables.order_lines(spark, base_dir))
+
+
+# ---------------------------------------------------------------- delivered files
+
+
+def parse_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed order lines of every valid delivered XML document."""
+    return xml_feed.parse_order_documents(tables.order_feed_files(spark, base_dir))
+
+
+def validate_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status and complete order count of every delivered XML document."""
+    return xml_feed.validate_order_documents(tables.order_feed_files(spark, base_dir))
+
+
+def parse_customer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed customer records of every accepted delivered CSV document."""
+    return csv_feed.parse_customer_documents(tables.customer_csv_files(spark, base_dir))
+
+
+def validate_customer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record counts and status of every delivered CSV document."""
+    return csv_feed.validate_customer_documents(tables.customer_csv_files(spark, base_dir))
+
+
+# ---------------------------------------------------------------- table maintenance
+
+
+def upsert_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers merged with the delivered changes, written to a new warehouse."""
+    return maintenance.upsert_customers(
+        tables.customer_records(spark, base_dir),
+        tables.customer_csv_files(spark, base_dir),
+        fresh_dir(spark, "warehouse"),
+    )
+
+
+def customer_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Version history of every customer id, written to a new warehouse."""
+    return maintenance.customer_change_history(
+        tables.customer_records(spark, base_dir),
+        tables.customer_csv_files(spark, base_dir),
+        fresh_dir(spark, "warehouse"),
+    )
+
+
+def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer ids grouped into identities through shared ids or mobiles."""
+    return customer_ops.identity_groups(tables.customer_records(spark, base_dir))
+
+
+def merge_order_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored headers after merging the delivered XML documents into them."""
+    warehouse = fresh_dir(spark, "warehouse")
+    maintenance.load_order_tables(tables.order_lines(spark, base_dir), warehouse)
+    maintenance.merge_order_documents(tables.order_feed_files(spark, base_dir), warehouse)
+    return maintenance.read_stored(spark, warehouse, "order_headers")
+
+
+def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace customers, headers and items in a new warehouse and run both reports."""
+    return maintenance.full_refresh(
+        tables.customer_records(spark, base_dir),
+        tables.order_lines(spark, base_dir),
+        fresh_dir(spark, "warehouse"),
+    )
+
+
+def extract_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage typed tables and report customers read, lines read, headers and items kept."""
+    return maintenance.extract_normalize(
+        tables.customer_records(spark, base_dir),
+        tables.order_lines(spark, base_dir),
+        fresh_dir(spark, "staging"),
+    )
+
+
+def sql_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four sql-semantics KPIs as Spark SQL over freshly stored tables."""
+    staged = maintenance.stage_inputs(
+        tables.customer_records(spark, base_dir),
+        tables.order_lines(spark, base_dir),
+        fresh_dir(spark, "staging"),
+    )
+    return reports.combine(
+        reports.sql_report_frames(spark, staged["customers"], staged["order_headers"])
+    )
+
+
+def frame_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four frame-semantics KPIs over one shared set of normalized tables."""
+    return reports.combine(
+        reports.frame_report_frames(_customers(spark, base_dir), _headers(spark, base_dir))
+    )
