@@ -6,13 +6,15 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import analytics, approx, kpis, normalize, profiling, quality
 from orderlens.operators import customers as customer_ops
 from orderlens.plans import maintenance, reports
 from orderlens.plans.storage import fresh_dir
-from orderlens.sources import csv_feed, tables, xml_feed
+from orderlens.sources import csv_feed, files, jdbc, tables, xml_feed
 
 
 def _headers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,3 +295,62 @@ def frame_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.combine(
         reports.frame_report_frames(_customers(spark, base_dir), _headers(spark, base_dir))
     )
+
+
+# ---------------------------------------------------------------- files and databases
+
+
+def scan_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer records written as CSV files to a new folder and read back."""
+    folder = fresh_dir(spark, "customers-csv")
+    files.write_customers_csv(tables.customer_records(spark, base_dir), folder)
+    return files.read_customers_csv(spark, folder)
+
+
+def scan_xml_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines written as XML documents to a new folder and read back by tag."""
+    folder = fresh_dir(spark, "orders-xml")
+    files.write_order_lines_xml(tables.order_lines(spark, base_dir), folder)
+    return files.read_order_lines_xml(spark, folder)
+
+
+DERBY_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def embedded_database_url() -> str:
+    """An embedded database in a new folder of this machine, seen only by this process.
+
+    It stands in for a database server; pass a server's URL to the
+    ``jdbc`` functions to export to a shared database instead.
+    """
+    return f"jdbc:derby:{tempfile.mkdtemp(prefix='orderlens-db-')}/orders;create=true"
+
+
+def _export(spark: SparkSession, base_dir: str, url: str) -> None:
+    jdbc.export_tables(
+        {
+            "customers": _customers(spark, base_dir),
+            "order_headers": _headers(spark, base_dir),
+            "order_items": order_items(spark, base_dir),
+        },
+        url,
+        DERBY_DRIVER,
+    )
+
+
+def export_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export customers, headers and items to a database; row counts read back from it."""
+    url = embedded_database_url()
+    _export(spark, base_dir, url)
+    return jdbc.table_counts(spark, url, ["customers", "order_headers", "order_items"], DERBY_DRIVER)
+
+
+def jdbc_kpi_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional revenue computed by the database holding the exported tables."""
+    url = embedded_database_url()
+    jdbc.export_tables(
+        {"customers": _customers(spark, base_dir), "order_headers": _headers(spark, base_dir)},
+        url,
+        DERBY_DRIVER,
+    )
+    return jdbc.regional_revenue_in_database(spark, url, DERBY_DRIVER)
