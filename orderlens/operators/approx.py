@@ -29,7 +29,10 @@ def approx_distinct_buyers_by_month(lines: DataFrame, lg_config_k: int = 14) ->
 
 
 def approx_order_total_quantiles(
-    headers: DataFrame, customer_rows: DataFrame, accuracy: int = 10_000
+    headers: DataFrame,
+    customer_rows: DataFrame,
+    accuracy: int = 10_000,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile order totals per region.
 
@@ -41,6 +44,7 @@ def approx_order_total_quantiles(
         customer_rows.select("mobile_number", "region"),
         "mobile_number",
         how="inner",
+        hot_keys=hot_keys,
     )
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy)
     return (

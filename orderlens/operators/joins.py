@@ -23,18 +23,23 @@ def sample_hot_keys(
     sample_fraction: float = 0.01,
     hot_share: float = 0.001,
     seed: int = 17,
+    min_sampled: int = 50,
 ) -> list:
     """Keys holding at least ``hot_share`` of a sample of ``df``.
 
-    At most ``1 / hot_share`` keys can pass, so the list brought to the
-    driver has a fixed bound whatever the data size.
+    A key must also occur ``min_sampled`` times in the sample, so small
+    inputs, where no key can overload a task, report none. At most
+    ``1 / hot_share`` keys can pass, so the list brought to the driver has a
+    fixed bound whatever the data size. Sampling the raw rows a derived
+    table comes from (order lines for order headers) finds the same keys
+    without computing the derived table.
     """
     sample = df.select(key).sample(withReplacement=False, fraction=sample_fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     sampled = sample.count()
     if sampled == 0:
         return []
-    threshold = max(2, int(sampled * hot_share) + 1)
+    threshold = max(min_sampled, int(sampled * hot_share) + 1)
     bound = int(1 / hot_share)
     rows = counts.where(F.col("n") >= threshold).orderBy(F.desc("n")).limit(bound).collect()
     return [r[key] for r in rows]

@@ -33,19 +33,31 @@ def order_items(lines: DataFrame) -> DataFrame:
     return lines.select(*ITEM_COLUMNS)
 
 
-def enrich_inner(headers: DataFrame, customer_rows: DataFrame) -> DataFrame:
-    """Each header paired with every customer row of an equal, non-null mobile."""
+def enrich_inner(
+    headers: DataFrame, customer_rows: DataFrame, hot_keys: list | None = None
+) -> DataFrame:
+    """Each header paired with every customer row of an equal, non-null mobile.
+
+    ``hot_keys`` lists mobiles to spread over many tasks; by default they
+    are sampled from ``headers``.
+    """
     detail = customer_rows.select("mobile_number", "customer_id", "customer_name", "region")
-    return split_skew_join(headers, detail, "mobile_number", how="inner", null_safe=False)
+    return split_skew_join(
+        headers, detail, "mobile_number", how="inner", null_safe=False, hot_keys=hot_keys
+    )
 
 
-def enrich_left(headers: DataFrame, customer_rows: DataFrame) -> DataFrame:
+def enrich_left(
+    headers: DataFrame, customer_rows: DataFrame, hot_keys: list | None = None
+) -> DataFrame:
     """Every header paired with each customer row of the same mobile, null matching null.
 
     A header without such a customer keeps null customer columns.
     """
     detail = customer_rows.select("mobile_number", "customer_id", "customer_name", "region")
-    return split_skew_join(headers, detail, "mobile_number", how="left", null_safe=True)
+    return split_skew_join(
+        headers, detail, "mobile_number", how="left", null_safe=True, hot_keys=hot_keys
+    )
 
 
 ORDER_HEADERS_SQL = """

@@ -125,10 +125,14 @@ SELECT order_id, COUNT(*) AS header_count, MIN(total_amount) AS min_total, MAX(t
 FROM headers GROUP BY order_id HAVING COUNT(*) >= 2"""
 
 
-def unmatched_orders(headers: DataFrame, customer_rows: DataFrame) -> DataFrame:
+def unmatched_orders(
+    headers: DataFrame, customer_rows: DataFrame, hot_keys: list | None = None
+) -> DataFrame:
     """Headers whose mobile is null or held by no customer record."""
     mobiles = customer_rows.select("mobile_number").where(F.col("mobile_number").isNotNull())
-    return split_skew_membership(headers, mobiles, "mobile_number", how="left_anti")
+    return split_skew_membership(
+        headers, mobiles, "mobile_number", how="left_anti", hot_keys=hot_keys
+    )
 
 
 UNMATCHED_ORDERS_SQL = f"""WITH {kpis.HEADERS_CTE}

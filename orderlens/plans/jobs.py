@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import analytics, approx, kpis, normalize, profiling, quality
 from orderlens.operators import customers as customer_ops
+from orderlens.operators.joins import sample_hot_keys
 from orderlens.plans import maintenance, reports
 from orderlens.plans.storage import fresh_dir
 from orderlens.sources import csv_feed, files, jdbc, tables, xml_feed
@@ -35,14 +36,23 @@ def order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize.order_items(tables.order_lines(spark, base_dir))
 
 
+def _hot_mobiles(spark: SparkSession, base_dir: str) -> list:
+    """Mobiles holding a large share of order lines, sampled from the lines."""
+    return sample_hot_keys(tables.order_lines(spark, base_dir), "mobile_number")
+
+
 def enrich_orders_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headers with the details of every customer of an equal, non-null mobile."""
-    return normalize.enrich_inner(_headers(spark, base_dir), _customers(spark, base_dir))
+    return normalize.enrich_inner(
+        _headers(spark, base_dir), _customers(spark, base_dir), _hot_mobiles(spark, base_dir)
+    )
 
 
 def enrich_orders_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every header with the details of its customers, null mobiles matching."""
-    return normalize.enrich_left(_headers(spark, base_dir), _customers(spark, base_dir))
+    return normalize.enrich_left(
+        _headers(spark, base_dir), _customers(spark, base_dir), _hot_mobiles(spark, base_dir)
+    )
 
 
 def recent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,7 +143,9 @@ def conflicting_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.unmatched_orders(_headers(spark, base_dir), _customers(spark, base_dir))
+    return quality.unmatched_orders(
+        _headers(spark, base_dir), _customers(spark, base_dir), _hot_mobiles(spark, base_dir)
+    )
 
 
 def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,7 +208,9 @@ def approx_distinct_buyers_by_month(spark: SparkSession, base_dir: str) -> DataF
 
 
 def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.approx_order_total_quantiles(_headers(spark, base_dir), _customers(spark, base_dir))
+    return approx.approx_order_total_quantiles(
+        _headers(spark, base_dir), _customers(spark, base_dir), hot_keys=_hot_mobiles(spark, base_dir)
+    )
 
 
 def approx_top_skus(spark: SparkSession, base_dir: str) -> DataFrame:
