@@ -368,3 +368,13 @@ def jdbc_kpi_query(spark: SparkSession, base_dir: str) -> DataFrame:
         DERBY_DRIVER,
     )
     return jdbc.regional_revenue_in_database(spark, url, DERBY_DRIVER)
+
+
+def monthly_revenue_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional revenue per month beside the previous calendar month's."""
+    return analytics.monthly_revenue_growth(_headers(spark, base_dir), _customers(spark, base_dir))
+
+
+def feed_daily_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents, valid and quarantined documents, retries and lines per delivery day."""
+    return xml_feed.daily_intake(tables.order_feed_files(spark, base_dir))

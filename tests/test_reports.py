@@ -96,3 +96,19 @@ def test_approx_quantiles_within_rank_error(spark, odd_dir):
             target = q * n
             # some rank of the estimate lies within 1% of n from q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_monthly_revenue_growth(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(jobs.monthly_revenue_growth(spark, base), base, analytics.MONTHLY_REVENUE_GROWTH_SQL)
+
+
+def test_feed_daily_intake_adds_up(spark, odd_dir):
+    intake = spark_rows(jobs.feed_daily_intake(spark, odd_dir))
+    status = spark_rows(jobs.validate_order_feed(spark, odd_dir))
+    assert sum(r[1] for r in intake) == len(status)
+    assert sum(r[2] for r in intake) == sum(1 for r in status if r[2] == "ok")
+    assert sum(r[5] for r in intake) == jobs.parse_order_feed(spark, odd_dir).count()
+    days = duck_rows(odd_dir, "SELECT DISTINCT CAST(received_at AT TIME ZONE 'UTC' AS DATE) FROM order_feed_files")
+    assert sorted(r[0] for r in intake) == sorted(d[0] for d in days)
