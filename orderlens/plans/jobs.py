@@ -294,7 +294,7 @@ def extract_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sql_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four sql-semantics KPIs as Spark SQL over freshly stored tables."""
-    staged = maintenance.stage_inputs(
+    staged, _ = maintenance.stage_inputs(
         tables.customer_records(spark, base_dir),
         tables.order_lines(spark, base_dir),
         fresh_dir(spark, "staging"),
