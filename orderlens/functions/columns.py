@@ -29,11 +29,15 @@ def ntz_literal(value: str | dt.datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def cutoff_literal(as_of: str | dt.datetime = DEFAULT_AS_OF, days: int = 30) -> Column:
+def cutoff_literal(as_of: str | dt.datetime | None = DEFAULT_AS_OF, days: int = 30) -> Column:
     """``as_of`` minus ``days`` times 24 hours, keeping the time of day.
 
-    Unlike ``date_sub`` this never moves the cutoff to midnight.
+    Unlike ``date_sub`` this never moves the cutoff to midnight. With
+    ``as_of=None`` the moment is the session's current local time, read
+    once per query, so every row of a run sees the same cutoff.
     """
+    if as_of is None:
+        return F.localtimestamp() - F.make_dt_interval(days=F.lit(days))
     return ntz_literal(_parse_ntz(as_of) - dt.timedelta(days=days))
 
 

@@ -83,3 +83,30 @@ def test_jdbc_kpi_equals_spark_kpi(spark, odd_dir):
     got = Counter(spark_rows(jobs.jdbc_kpi_query(spark, odd_dir)))
     want = Counter(duck_rows(odd_dir, kpis.REGIONAL_REVENUE_INNER_SQL))
     assert got == want
+
+
+def test_extract_files_gives_the_three_tables(spark):
+    # Made-up customer and order files in the layout of the delivered exports.
+    folder = tempfile.mkdtemp(prefix="orderlens-extract-")
+    os.makedirs(os.path.join(folder, "customers"))
+    os.makedirs(os.path.join(folder, "orders"))
+    with open(os.path.join(folder, "customers", "c.csv"), "w") as fh:
+        fh.write("customer_id,customer_name,mobile_number,region\r\nC1,Ana,9123456781,West\r\nC2,Bo,9123456782,North")
+    line = ("<order><order_id>{0}</order_id><mobile_number>9123456781</mobile_number>"
+            "<order_date_time>2025-10-12T09:15:32</order_date_time><sku_id>{1}</sku_id>"
+            "<sku_count>2</sku_count><total_amount>7450</total_amount></order>")
+    with open(os.path.join(folder, "orders", "o.xml"), "w") as fh:
+        fh.write("<orders>\n<!-- first order -->\n" + line.format("O1", "S1") + line.format("O1", "S2") + "\n</orders>\n")
+    customers, headers, items = files.extract_files(
+        spark, os.path.join(folder, "customers"), os.path.join(folder, "orders"))
+    assert customers.count() == 2 and headers.count() == 1 and items.count() == 2
+    assert headers.first().total_amount == 7450
+
+
+def test_clock_cutoff_finds_no_old_orders(spark, small_dir):
+    from orderlens.operators import normalize
+    from orderlens.sources import tables
+
+    headers = normalize.order_headers(tables.order_lines(spark, small_dir))
+    # The tables end in 2025, so nothing is recent by today's clock, in both semantics.
+    assert kpis.recent_headers(headers, as_of=None).count() == 0
