@@ -159,3 +159,29 @@ def test_extract_normalize_counts(spark, odd_dir):
         (SELECT COUNT(*) FROM (SELECT DISTINCT order_id, mobile_number, order_date_time, total_amount FROM order_lines)),
         (SELECT COUNT(*) FROM order_lines)""")
     assert got == want
+
+
+def test_change_history_across_buckets(spark):
+    # Made-up versions of one customer: copies, a return to an old value, and one-second buckets.
+    import datetime as dt
+
+    t = [dt.datetime(2026, 1, 1, 0, 0, s) for s in range(6)]
+    base = spark.createDataFrame(
+        [("C1", "Ana", 1, "West", "f", t[0]), ("C1", "Ana", 1, "West", "f", t[0]),
+         ("C1", "Ana", 1, "West", "f", t[1]), ("C1", "Ana", 2, None, "f", t[2]),
+         ("C1", "Ana", 1, "West", "f", t[4]), ("C2", None, None, None, "f", t[3])],
+        "customer_id string, customer_name string, mobile_number bigint, region string, source_file string, loaded_at timestamp",
+    )
+    changes = spark.createDataFrame(
+        [("d.csv", t[5], 1, "C1", "Ana", 1, "West"), ("d.csv", t[5], 2, "C1", "Bo", 1, "West")],
+        "file_path string, received_at timestamp, line_number bigint, customer_id string, customer_name string, mobile_number bigint, region string",
+    )
+    for seconds in (1, 3600):
+        got = sorted(tuple(r) for r in customer_ops.change_history(changes, base, bucket_seconds=seconds).collect())
+        assert got == [
+            ("C1", "Ana", 1, "West", t[0], t[2]),
+            ("C1", "Ana", 1, "West", t[4], t[5]),
+            ("C1", "Ana", 2, None, t[2], t[4]),
+            ("C1", "Bo", 1, "West", t[5], None),
+            ("C2", None, None, None, t[3], None),
+        ]
