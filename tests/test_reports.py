@@ -112,3 +112,22 @@ def test_feed_daily_intake_adds_up(spark, odd_dir):
     assert sum(r[5] for r in intake) == jobs.parse_order_feed(spark, odd_dir).count()
     days = duck_rows(odd_dir, "SELECT DISTINCT CAST(received_at AT TIME ZONE 'UTC' AS DATE) FROM order_feed_files")
     assert sorted(r[0] for r in intake) == sorted(d[0] for d in days)
+
+
+def test_distinct_buyer_estimates_are_exact_when_small(spark):
+    import datetime as dt
+
+    from orderlens.schemas import ORDER_LINE
+
+    # Made-up lines: month m (1..12) has 10*m - 7 distinct mobiles, each on two lines.
+    rows = []
+    for m in range(1, 13):
+        for i in range(10 * m - 7):
+            mobile = 6_000_000_000 + m * 1_000_003 + i * 7_919
+            for _ in range(2):
+                rows.append(("O", mobile, dt.datetime(2024, m, 15), "S", 1, None))
+    lines = spark.createDataFrame(rows, ORDER_LINE)
+    from orderlens.operators import approx as approx_ops
+
+    got = dict(tuple(r) for r in approx_ops.approx_distinct_buyers_by_month(lines).collect())
+    assert got == {f"2024-{m:02d}": 10 * m - 7 for m in range(1, 13)}
