@@ -185,3 +185,11 @@ def test_change_history_across_buckets(spark):
             ("C1", "Bo", 1, "West", t[5], None),
             ("C2", None, None, None, t[3], None),
         ]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_identity_groups_match_sql(spark, request, which):
+    from compare import assert_same
+
+    base = request.getfixturevalue(which)
+    assert_same(jobs.customer_identity_groups(spark, base), base, customer_ops.CUSTOMER_IDENTITY_GROUPS_SQL)
