@@ -163,3 +163,35 @@ def combine(frames: dict[str, DataFrame]) -> DataFrame:
         part = df.select(*cols)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _report_sql(repeat: str, monthly: str, regional: str, top: str, with_mobile: bool) -> str:
+    mobile = "mobile_number" if with_mobile else "CAST(NULL AS BIGINT)"
+    return f"""
+SELECT 'repeat_customers' AS kpi, customer_name, {mobile} AS mobile_number,
+       CAST(NULL AS VARCHAR) AS order_month, CAST(NULL AS VARCHAR) AS region,
+       order_count, CAST(NULL AS DECIMAL(28,2)) AS amount
+FROM ({repeat})
+UNION ALL
+SELECT 'monthly_trends', NULL, NULL, order_month, NULL, total_orders, total_revenue FROM ({monthly})
+UNION ALL
+SELECT 'regional_revenue', NULL, NULL, NULL, region, NULL, total_revenue FROM ({regional})
+UNION ALL
+SELECT 'top_spenders', customer_name, NULL, NULL, NULL, NULL, total_spend FROM ({top})"""
+
+
+# The combined reports stated over the input tables, KPI by KPI.
+SQL_REPORT_SQL = _report_sql(
+    kpis.REPEAT_CUSTOMERS_INNER_SQL,
+    kpis.MONTHLY_TRENDS_HEADERS_SQL,
+    kpis.REGIONAL_REVENUE_INNER_SQL,
+    kpis.TOP_SPENDERS_INNER_SQL,
+    with_mobile=True,
+)
+FRAME_REPORT_SQL = _report_sql(
+    kpis.REPEAT_CUSTOMERS_LEFT_SQL,
+    kpis.MONTHLY_TRENDS_LEFT_SQL,
+    kpis.REGIONAL_REVENUE_LEFT_SQL,
+    kpis.TOP_SPENDERS_LEFT_SQL,
+    with_mobile=False,
+)

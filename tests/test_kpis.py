@@ -24,3 +24,12 @@ CASES = [
 def test_kpi_matches_sql(spark, request, which, job, sql, ordered):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), base, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_reports_match_sql(spark, request, which):
+    from orderlens.plans import reports
+
+    base = request.getfixturevalue(which)
+    assert_same(jobs.sql_report(spark, base), base, reports.SQL_REPORT_SQL)
+    assert_same(jobs.frame_report(spark, base), base, reports.FRAME_REPORT_SQL)
