@@ -153,3 +153,14 @@ def test_csv_matches_csv_module(spark, odd_dir):
         for i, v, _ in recs:
             want[(r.file_path, i, v[0], v[1], int(v[2]) if v[2] else None, v[3])] += 1
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
+def test_customer_feed_matches_sql(spark, request, which):
+    from compare import assert_same
+
+    from orderlens.plans import jobs
+
+    base = request.getfixturevalue(which)
+    assert_same(jobs.validate_customer_feed(spark, base), base, csv_feed.CUSTOMER_FEED_STATUS_SQL)
+    assert_same(jobs.parse_customer_feed(spark, base), base, csv_feed.CUSTOMER_FEED_RECORDS_SQL)
