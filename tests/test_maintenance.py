@@ -193,3 +193,16 @@ def test_identity_groups_match_sql(spark, request, which):
 
     base = request.getfixturevalue(which)
     assert_same(jobs.customer_identity_groups(spark, base), base, customer_ops.CUSTOMER_IDENTITY_GROUPS_SQL)
+
+
+def test_identity_groups_long_chain_needs_few_rounds(spark):
+    # Made-up records: 300 ids in one chain, neighbours sharing a mobile, listed in scrambled order.
+    n = 300
+    rows = []
+    for i in range(n):
+        cid = f"C{(i * 7919) % n:04d}"
+        rows.append((cid, i))
+        rows.append((cid, i + 1))
+    df = spark.createDataFrame(rows, "customer_id string, mobile_number bigint")
+    got = {r.customer_id: (r.group_id, r.group_size) for r in customer_ops.identity_groups(df, max_rounds=20).collect()}
+    assert set(got.values()) == {("C0000", n)} and len(got) == n
