@@ -206,3 +206,12 @@ def test_identity_groups_long_chain_needs_few_rounds(spark):
     df = spark.createDataFrame(rows, "customer_id string, mobile_number bigint")
     got = {r.customer_id: (r.group_id, r.group_size) for r in customer_ops.identity_groups(df, max_rounds=20).collect()}
     assert set(got.values()) == {("C0000", n)} and len(got) == n
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
+def test_upsert_and_history_match_sql(spark, request, which):
+    from compare import assert_same
+
+    base = request.getfixturevalue(which)
+    assert_same(jobs.upsert_customers(spark, base), base, maintenance.UPSERT_CUSTOMERS_SQL)
+    assert_same(jobs.customer_change_history(spark, base), base, maintenance.CUSTOMER_CHANGE_HISTORY_SQL)
