@@ -61,34 +61,42 @@ def recent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeat_customers_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers (name and mobile) with more than one order, inner join on mobile."""
     return kpis.repeat_customers(_headers(spark, base_dir), _customers(spark, base_dir), "sql")
 
 
 def repeat_customers_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer names with more than one order, left join with null mobiles matching."""
     return kpis.repeat_customers(_headers(spark, base_dir), _customers(spark, base_dir), "frame")
 
 
 def monthly_trends_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per month over headers alone; empty months absent."""
     return kpis.monthly_trends(_headers(spark, base_dir), semantics="sql")
 
 
 def monthly_trends_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per month after the left join, every month present."""
     return kpis.monthly_trends(_headers(spark, base_dir), _customers(spark, base_dir), "frame")
 
 
 def regional_revenue_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per region over the inner join, highest first."""
     return kpis.regional_revenue(_headers(spark, base_dir), _customers(spark, base_dir), "sql")
 
 
 def regional_revenue_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per region over the left join, null regions dropped, highest first."""
     return kpis.regional_revenue(_headers(spark, base_dir), _customers(spark, base_dir), "frame")
 
 
 def top_spenders_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten names by spend in the 30 days before the default moment, inner join."""
     return kpis.top_spenders(_headers(spark, base_dir), _customers(spark, base_dir), "sql")
 
 
 def top_spenders_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten names by spend in the 30 days before the default moment, left join."""
     return kpis.top_spenders(_headers(spark, base_dir), _customers(spark, base_dir), "frame")
 
 
@@ -129,44 +137,53 @@ def sample_rows(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42)
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows checked and failing per data rule and table."""
     return quality.data_quality_report(
         tables.customer_records(spark, base_dir), tables.order_lines(spark, base_dir)
     )
 
 
 def mobile_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mobiles held by two or more customer ids."""
     return quality.mobile_conflicts(tables.customer_records(spark, base_dir))
 
 
 def conflicting_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose lines disagree on mobile, time or total."""
     return quality.conflicting_order_totals(_headers(spark, base_dir))
 
 
 def unmatched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headers whose mobile is null or held by no customer."""
     return quality.unmatched_orders(
         _headers(spark, base_dir), _customers(spark, base_dir), _hot_mobiles(spark, base_dir)
     )
 
 
 def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer records whose mobile is on no order line."""
     return quality.customers_without_orders(
         tables.customer_records(spark, base_dir), tables.order_lines(spark, base_dir)
     )
 
 
 def duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines repeated with identical business values."""
     return quality.duplicate_lines(tables.order_lines(spark, base_dir))
 
 
 def region_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw region spellings with their normalized form."""
     return quality.region_spelling_variants(tables.customer_records(spark, base_dir))
 
 
 def kpi_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional revenue under both semantics and their difference."""
     return quality.kpi_reconciliation(_headers(spark, base_dir), _customers(spark, base_dir))
 
 
 def order_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, distinct SKUs and quantity per order."""
     return quality.order_size_stats(tables.order_lines(spark, base_dir))
 
 
@@ -174,46 +191,56 @@ def order_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_lines_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines per order month received after the month closed, and the longest delay."""
     return analytics.late_lines_by_month(tables.order_lines(spark, base_dir))
 
 
 def order_count_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per customer id and mobile, zero included."""
     return analytics.order_count_by_customer(
         tables.customer_records(spark, base_dir), _headers(spark, base_dir)
     )
 
 
 def mobile_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, spend, first and last order per mobile."""
     return analytics.mobile_lifetime_value(_headers(spark, base_dir))
 
 
 def monthly_regional_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per month and region, inner join."""
     return analytics.monthly_regional_revenue(_headers(spark, base_dir), _customers(spark, base_dir))
 
 
 def top_spenders_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top three names by recent spend within each region."""
     return analytics.top_spenders_by_region(_headers(spark, base_dir), _customers(spark, base_dir))
 
 
 def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers, repeat buyers and revenue by month of first order."""
     return analytics.customer_cohorts(_headers(spark, base_dir))
 
 
 def sku_quantity_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, orders and quantity per SKU text."""
     return analytics.sku_quantity_totals(tables.order_lines(spark, base_dir))
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buying mobiles per month."""
     return approx.approx_distinct_buyers_by_month(tables.order_lines(spark, base_dir))
 
 
 def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order totals per region."""
     return approx.approx_order_total_quantiles(
         _headers(spark, base_dir), _customers(spark, base_dir), hot_keys=_hot_mobiles(spark, base_dir)
     )
 
 
 def approx_top_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKUs on at least one percent of order lines, with their line counts."""
     return approx.frequent_skus(tables.order_lines(spark, base_dir))
 
 
