@@ -405,3 +405,10 @@ def monthly_revenue_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_daily_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents, valid and quarantined documents, retries and lines per delivery day."""
     return xml_feed.daily_intake(tables.order_feed_files(spark, base_dir))
+
+
+def customer_feed_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered customer document: status, records, updates and additions."""
+    return csv_feed.change_summary(
+        tables.customer_csv_files(spark, base_dir), tables.customer_records(spark, base_dir)
+    )

@@ -164,3 +164,13 @@ def test_customer_feed_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(jobs.validate_customer_feed(spark, base), base, csv_feed.CUSTOMER_FEED_STATUS_SQL)
     assert_same(jobs.parse_customer_feed(spark, base), base, csv_feed.CUSTOMER_FEED_RECORDS_SQL)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
+def test_change_summary_matches_sql(spark, request, which):
+    from compare import assert_same
+
+    from orderlens.plans import jobs
+
+    base = request.getfixturevalue(which)
+    assert_same(jobs.customer_feed_change_summary(spark, base), base, csv_feed.CUSTOMER_FEED_CHANGE_SUMMARY_SQL)
