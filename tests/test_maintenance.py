@@ -215,3 +215,26 @@ def test_upsert_and_history_match_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(jobs.upsert_customers(spark, base), base, maintenance.UPSERT_CUSTOMERS_SQL)
     assert_same(jobs.customer_change_history(spark, base), base, maintenance.CUSTOMER_CHANGE_HISTORY_SQL)
+
+
+def test_rule_failures_warn_or_raise(spark, odd_dir):
+    from orderlens.operators import quality
+
+    report = jobs.data_quality_report(spark, odd_dir)
+    with pytest.warns(UserWarning, match="data rules failed"):
+        broken = quality.enforce_rules(report)
+    assert broken
+    with pytest.raises(ValueError, match="data rules failed"):
+        quality.enforce_rules(report, fail=True)
+
+
+def test_merge_sets_invalid_documents_aside(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    docs = tables.order_feed_files(spark, odd_dir)
+    wh = _fresh()
+    maintenance.load_order_tables(tables.order_lines(spark, odd_dir), wh)
+    applied = maintenance.merge_order_documents(docs, wh)
+    invalid = {r.file_path for r in applied.where(F.col("status") != "ok").collect()}
+    quarantined = {r.file_path for r in spark.read.parquet(os.path.join(wh, "quarantine")).collect()}
+    assert invalid and quarantined == invalid
