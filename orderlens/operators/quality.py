@@ -17,7 +17,8 @@ from orderlens.operators.joins import split_skew_membership
 from orderlens.schemas import CUSTOMER_COLUMNS, MONEY_SUM, ORDER_LINE_COLUMNS
 
 
-def _bad_mobile(col: str = "mobile_number"):
+def bad_mobile(col: str = "mobile_number"):
+    """True for a null mobile or one without exactly ten digits."""
     m = F.col(col)
     return m.isNull() | (m < F.lit(1_000_000_000)) | (m > F.lit(9_999_999_999))
 
@@ -29,7 +30,7 @@ def data_quality_report(customer_rows: DataFrame, lines: DataFrame) -> DataFrame
     """
     cust = customer_rows.agg(
         F.count(F.lit(1)).alias("checked_rows"),
-        F.count_if(_bad_mobile()).alias("mobile_fail"),
+        F.count_if(bad_mobile()).alias("mobile_fail"),
     ).select(
         F.lit("customer_records").alias("table_name"),
         F.lit("mobile_ten_digits").alias("rule"),
@@ -38,7 +39,7 @@ def data_quality_report(customer_rows: DataFrame, lines: DataFrame) -> DataFrame
     )
     line_stats = lines.agg(
         F.count(F.lit(1)).alias("checked_rows"),
-        F.count_if(_bad_mobile()).alias("mobile_fail"),
+        F.count_if(bad_mobile()).alias("mobile_fail"),
         F.count_if(
             F.col("total_amount").isNull() | (F.col("total_amount") <= F.lit(0))
         ).alias("amount_fail"),
