@@ -42,3 +42,17 @@ def test_distinct_headers_aggregate_before_the_shuffle(spark, small_dir):
 def test_xml_parse_runs_once_after_spreading(spark, small_dir):
     text = plan(jobs.parse_order_feed(spark, small_dir))
     assert text.count("ArrowEvalPython") == 1
+
+
+def test_hot_keys_take_the_salted_join(spark, small_dir):
+    from orderlens.operators import normalize
+    from orderlens.sources import tables
+
+    headers = normalize.order_headers(tables.order_lines(spark, small_dir))
+    customers = normalize.customers(tables.customer_records(spark, small_dir))
+    hot = [r.mobile_number for r in headers.groupBy("mobile_number").count().orderBy("count", ascending=False).limit(1).collect()]
+    split = normalize.enrich_inner(headers, customers, hot_keys=hot)
+    plain = normalize.enrich_inner(headers, customers, hot_keys=[])
+    assert "_salt" in plan(split) and "_salt" not in plan(plain)
+    assert "Union" in plan(split)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
