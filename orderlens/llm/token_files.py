@@ -41,7 +41,7 @@ SAMPLE_ROWS, SAMPLE_IDS = 2000, 8192
 #: A block ends after so many documents or compressed bytes.
 BLOCK_ROWS, BLOCK_BYTES = 1024, 1 << 20
 #: Pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 BLOCKS = (
     "part int, block int, first_id long, last_id long, part_start long, n_block_tokens long, dictionary_hash string, "
@@ -49,15 +49,20 @@ BLOCKS = (
 )
 
 
+#: How byte-level vocabularies write bytes that have no printable character of their own.
+UNPRINTABLE = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class Encoder:
     """Ids of texts by a byte-level BPE file of the tokenizers library.
 
     Its patterns never join what stands before a single space between two other
     characters with what follows, so a text is encoded as its pieces between such
-    spaces, and the ids of pieces seen before are remembered.
+    spaces, and the ids of pieces seen before are remembered. A piece of letters
+    alone is one word to the patterns and goes to the model at once; a full stop or
+    comma after a letter is always a word of its own.
     """
 
-    uneven = re.compile(r"^ |\s |  | \s| $")
     spaces = re.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, tokenizer_file: str, number: str):
@@ -66,24 +71,51 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
         self.number = number
+        self.marks = dict(zip(".,", self.plain([".", ","])))
         self.opening: dict[str, bytes] = {}
         self.following: dict[str, bytes] = {}
 
+    def plain(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [np.array(x.ids, self.number).tobytes() for x in found]
+
+    def word(self, letters: str) -> bytes:
+        written = letters.encode().decode("latin-1").translate(UNPRINTABLE)
+        return np.array([token.id for token in self.model.tokenize(written)], self.number).tobytes()
+
     def learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> None:
-        new = list(pieces - known.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([lead + x for x in new], add_special_tokens=False)):
-            known[piece] = np.array(found.ids, self.number).tobytes()
+        """Remember the ids of pieces that begin and end with something other than white space."""
+        mixed = []
+        for piece in pieces - known.keys():
+            if piece.isalpha():
+                known[piece] = self.word(lead + piece)
+            elif piece and piece[-1] in self.marks and piece[:-1].isalpha():
+                stem = piece[:-1]
+                if stem not in known:
+                    known[stem] = self.word(lead + stem)
+                known[piece] = known[stem] + self.marks[piece[-1]]
+            elif piece and not piece[0].isspace() and not piece[-1].isspace():
+                mixed.append(piece)
+        known.update(zip(mixed, self.plain([lead + x for x in mixed])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes of ``number``."""
         if len(self.following) + len(self.opening) > REMEMBERED:
             self.following, self.opening = {}, {}
-        split = [(self.spaces.split(t) if self.uneven.search(t) else t.split(" ")) if t else [""] for t in texts]
+        split = [(t or "").split(" ") for t in texts]
         self.learn(self.opening, {x[0] for x in split}, "")
-        self.learn(self.following, set().union(*[x[1:] for x in split]), " ")
+        self.learn(self.following, set().union(*split), " ")
+        return [self.joined(x) for x in split]
+
+    def joined(self, pieces: list[str]) -> bytes:
         opening, following = self.opening, self.following
-        return [opening[x[0]] + b"".join([following[y] for y in x[1:]]) for x in split]
+        try:
+            return opening[pieces[0]] + b"".join([following[x] for x in pieces[1:]])
+        except KeyError:  # white space beside a space: only spaces that stand alone part the text
+            first, *rest = self.spaces.split(" ".join(pieces))
+            return b"".join(self.plain([first, *[" " + x for x in rest]]))
 
 
 _encoders: dict[tuple[str, str], Encoder] = {}
