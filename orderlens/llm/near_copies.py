@@ -13,7 +13,9 @@ other sets. The parts of those left are joined, rarest first, and candidate
 pairs are verified on the whole shingle sets. In a large group of near copies
 each is first compared with one hub; afterwards only pairs that are still in
 different components are compared, so a group costs about as many comparisons
-as it has members, and no link between two components is missed.
+as it has members, and no link between two components is missed. Before a pair
+is verified, two short sketches with one parity bit for many shingles are compared: their
+Hamming distance, too, is at most the symmetric difference.
 
 Documents with equal sets are one node throughout.
 
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
@@ -43,6 +45,8 @@ NEAR, WHOLE = 80, 100
 SMALL = 32
 #: Parts of a band's sketch for each shingle of its smallest set.
 PARTS = 0.65
+#: Bits of the short sketch.
+BITS = 512
 #: Part keys that one task compares, on average.
 KEYS_TOGETHER = 1_000_000
 
@@ -157,6 +161,12 @@ def rarest(parts: DataFrame) -> DataFrame:
     return parts.withColumn("place", place).filter(F.col("place") <= F.col("n_shared") - F.col("need") + 1)
 
 
+def may_link(one: str, two: str) -> Column:
+    """Whether the short sketches of two sets allow a link."""
+    apart = sum(F.bit_count(F.col(f"bits_{one}")[i].bitwiseXOR(F.col(f"bits_{two}")[i])) for i in range(BITS // 64))
+    return (WHOLE + NEAR) * apart <= (WHOLE - NEAR) * (F.col(f"size_{one}") + F.col(f"size_{two}"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of set ids that are similar enough, from their whole shingle sets."""
     one, two = [sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab"]
@@ -182,9 +192,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for few in slices(batch, "text"):
                 found = {set_id(x): x.view(np.int64) for _, x in shingle_sets(few) if len(x)}
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["set_id", "shingles"])
+                bits = [np.packbits(np.bincount(x & (BITS - 1), minlength=BITS) & 1).view(np.int64) for x in found.values()]
+                numbers = pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), numbers), pa.array(bits, numbers)], ["set_id", "shingles", "bits"])
 
-    sets = stored(texts.mapInArrow(listed, "set_id long, shingles array<long>"), "shingles")
+    sets = stored(texts.mapInArrow(listed, "set_id long, shingles array<long>, bits array<long>"), "shingles")
     keys = stored(rarest(parts).select("part_key", "set_id", (F.col("n_shared") - F.col("need")).alias("spare")), "rare-parts")
     # Of the sets with a part, the one that shares most of its own parts is the likeliest origin of the rest.
     hubs = keys.groupBy("part_key").agg(F.max(F.struct("spare", "set_id"))["set_id"].alias("hub"))
@@ -193,9 +205,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     found = components(links)
     placed = stored(keys.join(found, keys["set_id"] == found["node"], "left").select("part_key", "set_id", F.coalesce("component", "set_id").alias("component")), "placed-parts")
     split = placed.groupBy("part_key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo != hi").select("part_key")
-    rest = placed.join(split, "part_key", "left_semi")
-    one, two = [rest.select("part_key", F.col("set_id").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab"]
-    across = one.join(two, "part_key").filter("in_a < in_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = placed.join(split, "part_key", "left_semi").join(sets.select("set_id", "bits", F.size("shingles").alias("size")), "set_id")
+    one, two = [rest.select("part_key", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "component", "size", "bits")]) for x in "ab"]
+    across = one.join(two, (one["part_key"] == two["part_key"]) & (F.col("component_a") < F.col("component_b")) & may_link("a", "b"))
+    across = across.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
     final = components(links.union(verified(across.join(stars, ["a", "b"], "left_anti"), sets)))
 
     by_set = members.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
