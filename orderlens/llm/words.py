@@ -20,6 +20,8 @@ SLICE_BYTES = 2 << 20
 
 IN_WORD = np.ones(256, np.uint8)
 IN_WORD[[9, 10, 11, 12, 13, 32]] = 0
+#: Words without punctuation: letters, digits, and the bytes of all other alphabets.
+BARE = np.array([chr(i).isalnum() if i < 128 else True for i in range(256)], np.uint8)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -39,27 +41,29 @@ PLACE_CODE = mix(np.arange(1001, 1257, dtype=np.uint64) * ODD) | np.uint64(1)
 
 class Words(NamedTuple):
     """``hashes`` of all words in order; text ``i`` holds those from ``splits[i]`` to ``splits[i + 1]``,
-    and word ``j`` is ``data[starts[j]:ends[j]]``."""
+    and word ``j`` is ``data[starts[j]:ends[j]]``. The text itself begins at ``data[texts[i]]``."""
 
     hashes: np.ndarray
     splits: np.ndarray
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    texts: np.ndarray
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
+def hash_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = IN_WORD) -> Words:
+    """The words of all texts; ``in_word`` tells for each byte whether words hold it (a space must not be one)."""
     closed = pc.binary_join_element_wise(pc.fill_null(texts, ""), " ", "")  # no word runs on into the next text
     wide = pa.types.is_large_string(closed.type)
     _, offsets, data = closed.buffers()
     offsets = np.frombuffer(offsets, np.int64 if wide else np.int32)[closed.offset : closed.offset + len(closed) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if len(closed) else np.empty(0, np.uint8)
-    inside = IN_WORD[data]
+    inside = in_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=np.uint8(0), append=np.uint8(0)))
     starts, ends = edges[::2], edges[1::2]
     splits = np.searchsorted(starts, offsets - offsets[0])
     if not len(starts):
-        return Words(np.empty(0, np.uint64), splits, data, starts, ends)
+        return Words(np.empty(0, np.uint64), splits, data, starts, ends, offsets[:-1] - offsets[0])
     letters = data[inside.view(bool)]
     if lower:
         letters = LOWER[letters]
@@ -70,7 +74,7 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     if lengths.max() > 256:
         codes = codes * ((place >> 8).astype(np.uint64) * np.uint64(2) + np.uint64(1))
     sums = np.add.reduceat(BYTE_CODE[letters] * codes, first)
-    return Words(mix(sums + lengths.astype(np.uint64) * ODD), splits, data, starts, ends)
+    return Words(mix(sums + lengths.astype(np.uint64) * ODD), splits, data, starts, ends, offsets[:-1] - offsets[0])
 
 
 def runs(hashes: np.ndarray, width: int) -> np.ndarray:
