@@ -60,7 +60,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most:
 def mix_sources(
     docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, most: int = 2
 ) -> DataFrame:
-    """``doc_id, size, source_size, target, copies``: how often the mix takes each document."""
+    """``doc_id, source, size, source_size, target, copies``: how often the mix takes each document."""
     sizes = stored(
         docs.select(
             "doc_id", "source", word_count(F.col("text")).alias("size"),
@@ -98,11 +98,20 @@ def mix_sources(
     limits = targets.join(bounds.select("of", under.alias("under")), targets["source"].eqNullSafe(bounds["of"]), "left")
     limits = limits.select(F.col("source").alias("of"), "source_size", "target", "whole", F.coalesce("under", F.lit(0)).alias("under"))
     return sizes.join(limits, sizes["source"].eqNullSafe(limits["of"])).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("whole") + (F.col("draw") < F.col("under")).cast("long")).alias("copies"),
+        "doc_id", "source", "size", "source_size", "target",
+        F.least(F.col("whole") + (F.col("draw") < F.col("under")).cast("long"), F.lit(most)).alias("copies"),
     )
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The documents that the mix takes, with all their columns, as often as it takes them."""
+    taken = mix_sources(docs).filter("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
+    taken = taken.select(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), F.sequence(F.lit(1), F.col("copies")).alias("times"))
+    same = docs["doc_id"].eqNullSafe(taken["taken_id"]) & docs["source"].eqNullSafe(taken["taken_source"])
+    columns = [docs[x] for x in docs.columns]
+    return docs.join(taken, same).select(*columns, F.explode(taken["times"]).alias("time")).select(*columns)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents, as the words taken from each."""
     return mix_sources(documents(spark, tables_dir)).select(

@@ -16,6 +16,9 @@ alike; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ MIN_RATIO = 13.8
 #: Code points from + to z hold every character of LONG_STRING.
 FIRST, SPAN = ord("+"), ord("z") - ord("+") + 1
 ALPHABET = 66
+#: Weight of the single characters' frequencies, in sightings of a pair.
+LEAN = 20
 
 
 def found(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -74,23 +79,26 @@ def _listed(spans: Column) -> Column:
 def fit_ratio(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of a character after another, from ``string, is_random`` samples.
 
-    The table has one entry for each pair of characters, so its size is fixed.
+    The table has one entry for each pair of characters, so its size is fixed. Pairs
+    seldom seen lean on how frequent the second character is by itself.
     """
+    steps = F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring("string", i, F.lit(2)))
     pairs = (
-        samples.filter(F.length("string") > 1)
-        .select("is_random", F.explode(F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring("string", i, F.lit(2)))).alias("pair"))
-        .groupBy("pair").agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
-        .select(F.ascii("pair") - FIRST, F.ascii(F.substring("pair", 2, 1)) - FIRST, "random", "ordinary")
-        .toDF("a", "b", "random", "ordinary")
-        .filter(F.col("a").between(0, SPAN - 1) & F.col("b").between(0, SPAN - 1))
+        samples.filter(F.length("string") > 1).select("is_random", F.explode(steps).alias("pair"))
+        .groupBy("pair").agg(F.count_if(~F.col("is_random")), F.count_if("is_random")).collect()
     )
-    seen = pairs.groupBy("a").agg(F.sum("random").alias("all_random"), F.sum("ordinary").alias("all_ordinary"))
-    after = {r["a"]: (r["all_random"], r["all_ordinary"]) for r in seen.collect()}
-    ratio = F.log((F.col("random") + 1) / (F.col("all_random") + ALPHABET)) - F.log((F.col("ordinary") + 1) / (F.col("all_ordinary") + ALPHABET))
-    known = {(r["a"], r["b"]): r["ratio"] for r in pairs.join(seen, "a").select("a", "b", ratio.alias("ratio")).collect()}
-    unseen = F.log((F.col("all_ordinary") + ALPHABET) / (F.col("all_random") + ALPHABET))
-    base = {r["a"]: r["ratio"] for r in seen.select("a", unseen.alias("ratio")).collect()} if after else {}
-    return [known.get((a, b), base.get(a, 0.0)) for a in range(SPAN) for b in range(SPAN)]
+    inside = range(FIRST, FIRST + SPAN)
+    seen = {(ord(p[0]), ord(p[1])): n for p, *n in pairs if ord(p[0]) in inside and ord(p[1]) in inside}
+    logs = []
+    for model in (0, 1):
+        before, after = Counter(), Counter()
+        for (a, b), n in seen.items():
+            before[a] += n[model]
+            after[b] += n[model]
+        total = sum(after.values())
+        alone = {b: (after[b] + 1) / (total + ALPHABET) for b in inside}
+        logs.append([log((seen.get((a, b), (0, 0))[model] + LEAN * alone[b]) / (before[a] + LEAN)) for a in inside for b in inside])
+    return [random - ordinary for ordinary, random in zip(*logs)]
 
 
 def randomness(string: Column, ratios: list[float]) -> Column:
