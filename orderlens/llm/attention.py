@@ -51,16 +51,18 @@ def windows(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         yield place, inside, inside & (np.arange(WINDOW) >= OVERLAP)
 
 
-def forward(model: Model, ids: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Attention weights, mixed vectors and class log-probabilities for a batch of windows."""
-    query, key, value = model.query[ids], model.key[ids], model.value[ids]
-    distance = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
-    scores = query @ key.transpose(0, 2, 1) + np.where(CAUSAL, model.near[np.maximum(distance, 0)], -1e9).astype(np.float32)
-    scores += np.where(inside, 0, -1e9).astype(np.float32)[:, None, :]
+def forward(model: Model, ids: np.ndarray, inside: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
+    """Attention weights, mixed vectors and class log-probabilities of a batch of windows, from place ``first`` on."""
+    query, key, value = model.query[ids[:, first:]], model.key[ids], model.value[ids]
+    distance = np.arange(first, WINDOW)[:, None] - np.arange(WINDOW)
+    bias = np.where(distance >= 0, model.near[np.maximum(distance, 0)], np.float32(-1e9))
+    scores = query @ key.transpose(0, 2, 1)
+    scores += bias
+    scores += np.where(inside, np.float32(0), np.float32(-1e9))[:, None, :]
     scores -= scores.max(2, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(2, keepdims=True)
-    mixed = scores @ value + model.own[ids]
+    mixed = scores @ value + model.own[ids[:, first:]]
     logits = mixed @ model.output + model.bias
     logits -= logits.max(2, keepdims=True)
     logits -= np.log(np.exp(logits).sum(2, keepdims=True))
@@ -73,9 +75,9 @@ def score(model: Model, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     last = len(ids) - 1
     for place, inside, counts in windows(lengths):
         place = np.clip(place, 0, last)
-        logits = forward(model, ids[place], inside)[2]
+        logits = forward(model, ids[place], inside, OVERLAP)[2][counts[:, OVERLAP:]]
         after = ids[np.minimum(place[counts] + 1, last)]
-        places[place[counts]] = logits[counts][np.arange(len(after)), model.of_class[after]] + model.in_class[after]
+        places[place[counts]] = logits[np.arange(len(after)), model.of_class[after]] + model.in_class[after]
     starts = np.cumsum(lengths) - lengths
     return np.add.reduceat(places, starts) / np.log(10) if len(lengths) else places
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import documents
-from orderlens.llm.words import hash_words, slices
+from orderlens.llm.words import Words, hash_words, slices
 
 #: Words of a passage and from one passage to the next.
 PASSAGE, STEP = 32, 16
@@ -135,22 +135,31 @@ def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
     return len(one) - free.bit_count()
 
 
-def candidates(hashes: np.ndarray, index: Index) -> Iterator[tuple[int, int, float]]:
-    """``start, item, cosine`` of the passages of a document that are close to an item."""
-    at = np.minimum(np.searchsorted(index.words, hashes), len(index.words) - 1)
-    known = index.words[at] == hashes
+def candidates(words: Words, index: Index) -> Iterator[tuple[int, int, int, float]]:
+    """``text, start, item, cosine`` of the passages that are close to an item, in the order of the texts.
+
+    The cosine of a passage with any item is at most the square root of the share
+    that words of the benchmark have in its squared weights, so others are passed over.
+    """
+    at = np.minimum(np.searchsorted(index.words, words.hashes), len(index.words) - 1)
+    known = index.words[at] == words.hashes
     weights = np.where(known, index.idf[at], index.unknown_idf)
-    starts = np.arange(0, max(len(hashes) - PASSAGE + STEP, 1), STEP)
     upto = np.concatenate([[0.0], np.cumsum(weights**2)])
     of_items = np.concatenate([[0.0], np.cumsum(np.where(known, weights**2, 0))])
-    ends = np.minimum(starts + PASSAGE, len(hashes))
-    share = (of_items[ends] - of_items[starts]) / np.maximum(upto[ends] - upto[starts], 1e-9)
-    for start, end in zip(starts[share >= CLOSE**2 / 2].tolist(), ends[share >= CLOSE**2 / 2].tolist()):
+    lengths = np.diff(words.splits)
+    count = np.where(lengths > 0, np.maximum(-(-(lengths - PASSAGE) // STEP), 0) + 1, 0)
+    text = np.repeat(np.arange(len(lengths)), count)
+    starts = words.splits[text] + (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * STEP
+    ends = np.minimum(starts + PASSAGE, words.splits[text + 1])
+    whole = upto[ends] - upto[starts]
+    likely = np.flatnonzero(of_items[ends] - of_items[starts] >= CLOSE**2 * whole)
+    for i in likely.tolist():
+        start, end = int(starts[i]), int(ends[i])
         here = known[start:end]
         vector = weights[start:end][here] @ index.vectors[at[start:end][here]]
-        cosines = index.items @ vector / np.sqrt(upto[end] - upto[start])
+        cosines = index.items @ vector / np.sqrt(max(whole[i], 1e-9))
         for item in np.flatnonzero(cosines >= CLOSE).tolist():
-            yield start, item, float(cosines[item])
+            yield int(text[i]), start, item, float(cosines[item])
 
 
 def search(docs: DataFrame, index: Index) -> DataFrame:
@@ -161,16 +170,15 @@ def search(docs: DataFrame, index: Index) -> DataFrame:
         for batch in batches:
             for few in slices(batch, "text"):
                 words = hash_words(few.column("text"), lower=True)
-                rows = []
-                for doc, (a, b) in enumerate(zip(words.splits, words.splits[1:])):
-                    hashes, best = words.hashes[a:b], {}
-                    for start, item, cosine in candidates(hashes, index) if b > a else ():
-                        text, answer = index.texts[item], index.answers[item]
-                        near = hashes[max(0, start - len(text)) : start + PASSAGE + len(text)]
-                        covered = common_subsequence(text, near) / len(text)
-                        if covered >= COVERED and covered > best.get(item, (0,))[0]:
-                            best[item] = (covered, common_subsequence(answer, near) / len(answer), cosine)
-                    rows += [(few.column("doc_id")[doc].as_py(), index.ids[item], *x) for item, x in best.items() if x[1] >= ANSWERED]
+                best: dict[tuple[int, int], tuple] = {}
+                for doc, start, item, cosine in candidates(words, index):
+                    text, answer = index.texts[item], index.answers[item]
+                    near = words.hashes[max(words.splits[doc], start - len(text)) : min(words.splits[doc + 1], start + PASSAGE + len(text))]
+                    covered = common_subsequence(text, near) / len(text)
+                    if covered >= COVERED and covered > best.get((doc, item), (0,))[0]:
+                        best[doc, item] = (covered, common_subsequence(answer, near) / len(answer), cosine)
+                ids = few.column("doc_id").to_pylist() if best else []
+                rows = [(ids[doc], index.ids[item], *x) for (doc, item), x in best.items() if x[1] >= ANSWERED]
                 if rows:
                     kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], names)
