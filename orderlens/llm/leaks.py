@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ PASSAGE, STEP = 32, 16
 #: Dimensions of the latent space at most, and items searched at once.
 RANK, ITEMS = 256, 5000
 #: Least cosine of a candidate; least share of an item and of its answer found in order.
-CLOSE, COVERED, ANSWERED = 0.25, 0.6, 0.5
+CLOSE, COVERED, ANSWERED = 0.3, 0.6, 0.5
 #: Share of an item's words that its answer has, where the benchmark has no answers.
 ANSWER_PART = 4
 
@@ -52,6 +53,11 @@ class Index(NamedTuple):
     answers: list[np.ndarray]
 
 
+def lower_words(texts: pa.Array) -> Words:
+    """Words without regard to case, in any alphabet."""
+    return hash_words(pc.utf8_lower(texts))
+
+
 def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each of ``words`` (sorted hashes) occurs, and the number of documents."""
 
@@ -59,7 +65,7 @@ def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray
         seen, n = np.zeros(len(words) + 1, np.int64), 0
         for batch in batches:
             for few in slices(batch, "text"):
-                own = hash_words(few.column("text"), lower=True)
+                own = lower_words(few.column("text"))
                 at = np.minimum(np.searchsorted(words, own.hashes), len(words) - 1)
                 known = words[at] == own.hashes
                 owner = np.repeat(np.arange(few.num_rows), np.diff(own.splits))
@@ -99,9 +105,9 @@ def randomised_svd(passages: DataFrame, n_words: int, rank: int, rounds: int = 3
 
 def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> Index | None:
     """The index of a block of benchmark items ``(id, text, answer)``; none if they have no words."""
-    words = hash_words(pa.array([x[1] for x in items], pa.string()), lower=True)
+    words = lower_words(pa.array([x[1] for x in items], pa.string()))
     texts = [words.hashes[a:b] for a, b in zip(words.splits, words.splits[1:])]
-    given = hash_words(pa.array([x[2] for x in items], pa.string()), lower=True)
+    given = lower_words(pa.array([x[2] for x in items], pa.string()))
     answers = [given.hashes[a:b] if b > a else t[-max(1, len(t) // ANSWER_PART):] for a, b, t in zip(given.splits, given.splits[1:], texts)]
     filled = [i for i, text in enumerate(texts) if len(text)]
     if not filled:
@@ -152,14 +158,19 @@ def candidates(words: Words, index: Index) -> Iterator[tuple[int, int, int, floa
     starts = words.splits[text] + (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * STEP
     ends = np.minimum(starts + PASSAGE, words.splits[text + 1])
     whole = upto[ends] - upto[starts]
-    likely = np.flatnonzero(of_items[ends] - of_items[starts] >= CLOSE**2 * whole)
-    for i in likely.tolist():
-        start, end = int(starts[i]), int(ends[i])
-        here = known[start:end]
-        vector = weights[start:end][here] @ index.vectors[at[start:end][here]]
-        cosines = index.items @ vector / np.sqrt(max(whole[i], 1e-9))
-        for item in np.flatnonzero(cosines >= CLOSE).tolist():
-            yield int(text[i]), start, item, float(cosines[item])
+    likely = np.flatnonzero((of_items[ends] - of_items[starts] >= CLOSE**2 * whole) & (of_items[ends] > of_items[starts]))
+    for some in np.array_split(likely, len(likely) // 1000 + 1):
+        if not len(some):
+            continue
+        lengths = ends[some] - starts[some]
+        nth = np.repeat(np.arange(len(some)), lengths)
+        places = np.arange(len(nth)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(starts[some], lengths)
+        nth, places = nth[known[places]], places[known[places]]
+        parts = index.vectors[at[places]] * weights[places].astype(np.float32)[:, None]
+        vectors = np.add.reduceat(parts, np.flatnonzero(np.diff(nth, prepend=-1)))
+        cosines = vectors @ index.items.T / np.sqrt(whole[some])[:, None]
+        for i, item in np.argwhere(cosines >= CLOSE).tolist():
+            yield int(text[some[i]]), int(starts[some[i]]), item, float(cosines[i, item])
 
 
 def search(docs: DataFrame, index: Index) -> DataFrame:
@@ -169,7 +180,7 @@ def search(docs: DataFrame, index: Index) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for few in slices(batch, "text"):
-                words = hash_words(few.column("text"), lower=True)
+                words = lower_words(few.column("text"))
                 best: dict[tuple[int, int], tuple] = {}
                 for doc, start, item, cosine in candidates(words, index):
                     text, answer = index.texts[item], index.answers[item]
