@@ -95,31 +95,16 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_first(F.col(f"`{c}`")) for c in df.columns]).limit(n)
 
 
-def sample_n(df: DataFrame, n: int, seed: int, position: list[str]) -> DataFrame:
+def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` rows drawn uniformly without replacement, fixed by ``seed``.
 
-    Each row is ranked by a hash of the seed and its ``position`` columns,
-    which must identify a row (for a file scan: file path and row index), so
-    exact copies are distinct candidates and the draw does not depend on how
-    the input is partitioned.
+    Each row is ranked by a hash of the seed, its values and, among exact copies,
+    its number. So copies are distinct candidates, and the draw depends neither on
+    where the table lies nor on how it is partitioned.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in position])
-    out_cols = [c for c in df.columns if c not in position]
-    return (
-        df.withColumn("_draw", key)
-        .orderBy("_draw", *position)
-        .limit(n)
-        .select(*out_cols)
-    )
-
-
-def with_file_position(df: DataFrame) -> DataFrame:
-    """Adds the file path and row index of each row of a Parquet scan."""
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    return rows.orderBy(F.xxhash64(F.lit(seed), *df.columns, "_copy"), *df.columns).limit(n).select(*df.columns)
 
 
 TABLE_SHAPE_SQL = """

@@ -175,8 +175,8 @@ GROUP BY ALL HAVING COUNT(*) >= 2"""
 
 
 def normalized_region(col="region"):
-    """Region text with surrounding white space removed, in lower case."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    """Region text in lower case without the white space around it, no-break and wide spaces included."""
+    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
 
 
 def region_spelling_variants(customer_rows: DataFrame) -> DataFrame:
@@ -246,7 +246,7 @@ def order_size_stats(lines: DataFrame) -> DataFrame:
     """Lines, distinct SKUs and total quantity per order."""
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("sku_id").alias("distinct_skus"),
+        F.size(F.collect_set("sku_id")).cast("bigint").alias("distinct_skus"),
         F.sum("sku_count").alias("total_quantity"),
     )
 

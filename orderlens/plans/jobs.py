@@ -14,7 +14,7 @@ from orderlens.operators import analytics, approx, kpis, normalize, profiling, q
 from orderlens.operators import customers as customer_ops
 from orderlens.operators.joins import sample_hot_keys
 from orderlens.plans import maintenance, reports
-from orderlens.plans.storage import fresh_dir
+from orderlens.plans.storage import cut_lineage, fresh_dir
 from orderlens.sources import csv_feed, files, jdbc, tables, xml_feed
 
 
@@ -129,18 +129,21 @@ def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, base_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Five customer records drawn uniformly, fixed by the seed."""
-    records = profiling.with_file_position(tables.customer_records(spark, base_dir))
-    return profiling.sample_n(records, n, seed, position=["_file", "_row"])
+    return profiling.sample_n(tables.customer_records(spark, base_dir), n, seed)
 
 
 # ---------------------------------------------------------------- data quality
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows checked and failing per data rule and table."""
-    return quality.data_quality_report(
-        tables.customer_records(spark, base_dir), tables.order_lines(spark, base_dir)
+    """Rows checked and failing per data rule and table, with a warning for each rule that fails."""
+    report = cut_lineage(
+        quality.data_quality_report(
+            tables.customer_records(spark, base_dir), tables.order_lines(spark, base_dir)
+        )
     )
+    quality.enforce_rules(report)
+    return report
 
 
 def mobile_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -257,6 +260,19 @@ def validate_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return xml_feed.validate_order_documents(tables.order_feed_files(spark, base_dir))
 
 
+def order_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every invalid delivered XML document, whole, with the reason it is set aside."""
+    scanned = xml_feed.scan_order_documents(tables.order_feed_files(spark, base_dir))
+    return xml_feed.quarantined_documents(scanned).select("file_path", "received_at", "status", "content")
+
+
+def rejected_customer_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rejected delivered CSV document, whole, with its bad records and the reason."""
+    return csv_feed.rejected_documents(
+        csv_feed.scan_customer_documents(tables.customer_csv_files(spark, base_dir))
+    )
+
+
 def parse_customer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed customer records of every accepted delivered CSV document."""
     return csv_feed.parse_customer_documents(tables.customer_csv_files(spark, base_dir))

@@ -98,12 +98,17 @@ def sql_report_frames(
     spark: SparkSession,
     customers: DataFrame,
     headers: DataFrame,
-    as_of: str | dt.datetime = DEFAULT_AS_OF,
+    as_of: str | dt.datetime | None = DEFAULT_AS_OF,
     days: int = 30,
     k: int = 10,
     min_orders: int = 2,
 ) -> dict[str, DataFrame]:
-    """The four sql-semantics KPIs, each from a parameterized Spark SQL statement."""
+    """The four sql-semantics KPIs, each from a parameterized Spark SQL statement.
+
+    With ``as_of=None`` the moment is the session's current local time.
+    """
+    if as_of is None:
+        as_of = spark.range(1).select(F.localtimestamp()).first()[0]
     cutoff = (_parse_ntz(as_of) - dt.timedelta(days=days)).isoformat(sep=" ")
     return {
         "repeat_customers": spark.sql(

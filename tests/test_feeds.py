@@ -19,7 +19,7 @@ ORDER = (
 )
 
 
-def order(id="ORD-1", m="9123456781", t="2026-01-03T21:42:14", s="SKU-1", c="2", a="10.50"):
+def order(id="ORD-1", m="8800550081", t="2026-01-03T21:42:14", s="SKU-1", c="2", a="10.50"):
     return ORDER.format(id=id, m=m, t=t, s=s, c=c, a=a)
 
 
@@ -99,9 +99,9 @@ def test_parse_matches_element_tree(spark, odd_dir):
 
 # Made-up customer documents: quoting, CRLF, a short record, a bad mobile, no final line end.
 CSV_DOCS = [
-    ("a.csv", 'customer_id,customer_name,mobile_number,region\nC1,"Mehta, Aarav",9123456781,West\nC2,,9123456782,NA\n', "ok"),
-    ("b.csv", 'customer_id,customer_name,mobile_number,region\r\nC3,"Say ""hi""",,  North \r\nC4,Bo,9123456784,South', "ok"),
-    ("c.csv", "customer_id,customer_name,mobile_number,region\nC5,Cy\nC6,Di,9123456786,East\n", "rejected"),
+    ("a.csv", 'customer_id,customer_name,mobile_number,region\nC1,"Lindqvist, Oda",8800550081,West\nC2,,8800550082,NA\n', "ok"),
+    ("b.csv", 'customer_id,customer_name,mobile_number,region\r\nC3,"Say ""hi""",,  North \r\nC4,Bo,8800550084,South', "ok"),
+    ("c.csv", "customer_id,customer_name,mobile_number,region\nC5,Cy\nC6,Di,8800550086,East\n", "rejected"),
     ("d.csv", "customer_id,customer_name,mobile_number,region\nC7,Ed,91234x,East\n", "rejected"),
     ("e.csv", "customer_id,customer_name,mobile_number,region\n", "ok"),
 ]
@@ -132,10 +132,10 @@ def test_csv_statuses_and_records(csv_frame):
     parsed = {(r.file_path, r.line_number): (r.customer_id, r.customer_name, r.mobile_number, r.region)
               for r in csv_feed.parse_customer_documents(csv_frame).collect()}
     assert parsed == {
-        ("a.csv", 1): ("C1", "Mehta, Aarav", 9123456781, "West"),
-        ("a.csv", 2): ("C2", None, 9123456782, "NA"),
+        ("a.csv", 1): ("C1", "Lindqvist, Oda", 8800550081, "West"),
+        ("a.csv", 2): ("C2", None, 8800550082, "NA"),
         ("b.csv", 1): ("C3", 'Say "hi"', None, "  North "),
-        ("b.csv", 2): ("C4", "Bo", 9123456784, "South"),
+        ("b.csv", 2): ("C4", "Bo", 8800550084, "South"),
     }
 
 
@@ -174,3 +174,34 @@ def test_change_summary_matches_sql(spark, request, which):
 
     base = request.getfixturevalue(which)
     assert_same(jobs.customer_feed_change_summary(spark, base), base, csv_feed.CUSTOMER_FEED_CHANGE_SUMMARY_SQL)
+
+
+def test_csv_empty_first_field_and_long_quoted_name(spark):
+    # Made-up records: an empty id, all fields empty, and a very long name with a comma and quotes.
+    name = 'x, "' * 5000
+    quoted = name.replace('"', '""')
+    content = f'customer_id,customer_name,mobile_number,region\n,Bo,8800550001,East\n,,,\nC1,"{quoted}",8800550002,West\n'
+    docs = spark.createDataFrame([("a.csv", dt.datetime(2026, 1, 5), content)], "file_path string, received_at timestamp, content string")
+    got = csv_feed.parse_customer_documents(docs).orderBy("line_number").collect()
+    assert [tuple(r)[-4:] for r in got] == [(None, "Bo", 8800550001, "East"), (None,) * 4, ("C1", name, 8800550002, "West")]
+
+
+def test_documents_set_aside_keep_their_text(spark, odd_dir):
+    from orderlens.plans import jobs
+
+    for job, table, good in (
+        (jobs.order_feed_quarantine, tables.order_feed_files, jobs.validate_order_feed),
+        (jobs.rejected_customer_documents, tables.customer_csv_files, jobs.validate_customer_feed),
+    ):
+        bad = {r.file_path for r in good(spark, odd_dir).where("status <> 'ok'").collect()}
+        text = {r.file_path: r.content for r in table(spark, odd_dir).collect() if r.file_path in bad}
+        assert bad and {r.file_path: r.content for r in job(spark, odd_dir).collect()} == text
+
+
+def test_sample_does_not_depend_on_the_folder(spark, small_dir, tmp_path):
+    from orderlens.operators import profiling
+
+    records = tables.customer_records(spark, small_dir)
+    records.repartition(3).write.parquet(str(tmp_path / "moved"))
+    draws = [profiling.sample_n(x, 5, 42).collect() for x in (records, spark.read.parquet(str(tmp_path / "moved")))]
+    assert draws[0] == draws[1] and len(draws[0]) == 5
