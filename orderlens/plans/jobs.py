@@ -251,8 +251,10 @@ def approx_top_skus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed order lines of every valid delivered XML document."""
-    return xml_feed.parse_order_documents(tables.order_feed_files(spark, base_dir))
+    """Typed order lines of every valid delivered XML document; the others are set aside in a new folder."""
+    return maintenance.load_order_documents(
+        tables.order_feed_files(spark, base_dir), fresh_dir(spark, "quarantine")
+    )
 
 
 def validate_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,8 +276,10 @@ def rejected_customer_documents(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def parse_customer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed customer records of every accepted delivered CSV document."""
-    return csv_feed.parse_customer_documents(tables.customer_csv_files(spark, base_dir))
+    """Typed customer records of every accepted delivered CSV document; the others are set aside in a new folder."""
+    return maintenance.load_customer_documents(
+        tables.customer_csv_files(spark, base_dir), fresh_dir(spark, "rejected-customers")
+    )
 
 
 def validate_customer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -326,6 +330,23 @@ def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    base_dir: str,
+    warehouse: str | None = None,
+    as_of: str | None = "2026-02-15T12:00:00",
+    database: str | None = None,
+) -> DataFrame:
+    """Tables and KPIs built from the delivered documents, in ``warehouse`` or a new folder."""
+    return maintenance.refresh_from_files(
+        tables.customer_csv_files(spark, base_dir),
+        tables.order_feed_files(spark, base_dir),
+        warehouse or fresh_dir(spark, "warehouse"),
+        as_of,
+        database,
+    )
+
+
 def extract_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage typed tables and report customers read, lines read, headers and items kept."""
     return maintenance.extract_normalize(
@@ -337,14 +358,11 @@ def extract_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sql_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four sql-semantics KPIs as Spark SQL over freshly stored tables."""
-    staged, _ = maintenance.stage_inputs(
-        tables.customer_records(spark, base_dir),
-        tables.order_lines(spark, base_dir),
-        fresh_dir(spark, "staging"),
-    )
-    return reports.combine(
-        reports.sql_report_frames(spark, staged["customers"], staged["order_headers"])
-    )
+    staging = fresh_dir(spark, "staging")
+    _customers(spark, base_dir).write.parquet(f"{staging}/customers")
+    _headers(spark, base_dir).write.parquet(f"{staging}/order_headers")
+    stored = [spark.read.parquet(f"{staging}/{name}") for name in ("customers", "order_headers")]
+    return reports.combine(reports.sql_report_frames(spark, *stored))
 
 
 def frame_report(spark: SparkSession, base_dir: str) -> DataFrame:

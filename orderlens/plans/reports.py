@@ -3,9 +3,8 @@
 ``sql_report`` runs the four ``sql``-semantics KPIs as Spark SQL statements
 over the stored customers and order headers tables; ``frame_report`` runs
 the four ``frame``-semantics KPIs through the DataFrame API. Both return one
-long table, ``kpi`` naming the KPI and ``position`` the row's place in that
-KPI's order, so a report can be stored or compared as a whole; the
-``*_frames`` forms return the four KPIs separately.
+long table, ``kpi`` naming the KPI, so a report can be stored or compared as a
+whole; the ``*_frames`` forms return the four KPIs separately, in their order.
 """
 
 from __future__ import annotations

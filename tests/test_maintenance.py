@@ -1,5 +1,6 @@
 """Table-writing jobs: upserts, change history, identity groups, header merge, full refresh."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter, defaultdict
@@ -163,8 +164,6 @@ def test_extract_normalize_counts(spark, odd_dir):
 
 def test_change_history_across_buckets(spark):
     # Made-up versions of one customer: copies, a return to an old value, and one-second buckets.
-    import datetime as dt
-
     t = [dt.datetime(2026, 1, 1, 0, 0, s) for s in range(6)]
     base = spark.createDataFrame(
         [("C1", "Ana", 1, "West", "f", t[0]), ("C1", "Ana", 1, "West", "f", t[0]),
@@ -238,3 +237,61 @@ def test_merge_sets_invalid_documents_aside(spark, odd_dir):
     invalid = {r.file_path for r in applied.where(F.col("status") != "ok").collect()}
     quarantined = {r.file_path for r in spark.read.parquet(os.path.join(wh, "quarantine")).collect()}
     assert invalid and quarantined == invalid
+
+
+class _Stopped(Exception):
+    pass
+
+
+# A merge writes: its documents, "begun", quarantine, headers, items, "done".
+@pytest.mark.parametrize("stop", [("xml_feed", "quarantined_documents"), ("header_table", "add"),
+                                  ("normalize", "order_items"), ("_log", "begun"), ("_log", "done")])
+def test_merge_stopped_midway_is_finished_by_the_next(spark, monkeypatch, stop):
+    wh = _fresh()
+    order = "<orders><order><order_id>{0}</order_id><sku_id>S</sku_id><sku_count>1</sku_count></order></orders>"
+    # Made-up documents, one order each.
+    docs = spark.createDataFrame([(f"{i}.xml", dt.datetime(2026, 1, 1), order.format(i)) for i in range(3)],
+                                 "file_path string, received_at timestamp, content string")
+    maintenance.load_order_tables(xml_feed.parse_order_documents(docs.where("file_path = '0.xml'")), wh)
+
+    def fail(*args, **kwargs):
+        raise _Stopped
+
+    log = maintenance._log
+    with monkeypatch.context() as patch:
+        if stop[0] == "_log":
+            patch.setattr(maintenance, "_log", lambda *a: fail() if a[-1] == stop[1] else log(*a))
+        else:
+            patch.setattr(getattr(maintenance, stop[0]), stop[1], fail)
+        with pytest.raises(_Stopped):
+            maintenance.merge_order_documents(docs.where("file_path = '1.xml'"), wh)
+    applied = maintenance.merge_order_documents(docs.where("file_path > '0.xml'"), wh)
+    assert sorted(r.file_path for r in applied.collect()) == ["1.xml", "2.xml"]
+    assert maintenance.merge_order_documents(docs.where("file_path > '0.xml'"), wh).count() == 0
+    for table in ("order_headers", "order_items"):
+        assert sorted(r.order_id for r in maintenance.read_stored(spark, wh, table).collect()) == ["0", "1", "2"]
+
+
+def test_refresh_from_files(spark, odd_dir, small_dir):
+    wh = _fresh()
+    jobs.refresh_from_files(spark, odd_dir, wh)
+    got = Counter(spark_rows(jobs.refresh_from_files(spark, small_dir, wh)))
+    lines = xml_feed.parse_order_documents(tables.order_feed_files(spark, small_dir))
+    records = csv_feed.parse_customer_documents(tables.customer_csv_files(spark, small_dir))
+    headers, customers = normalize.order_headers(lines), normalize.customers(records)
+    want = Counter()
+    for r in kpis.repeat_customers(headers, customers, "sql").collect():
+        want["repeat_customers", r.customer_name, r.mobile_number, r.order_count, None] += 1
+    for r in kpis.monthly_trends(headers, semantics="sql").collect():
+        want["monthly_trends", r.order_month, None, r.total_orders, r.total_revenue] += 1
+    for r in kpis.regional_revenue(headers, customers, "sql").collect():
+        want["regional_revenue", r.region, None, None, r.total_revenue] += 1
+    for r in kpis.top_spenders(headers, customers, "sql", "2026-02-15T12:00:00").collect():
+        want["top_spenders", r.customer_name, None, None, r.total_spend] += 1
+    assert got == want
+    assert maintenance.read_stored(spark, wh, "order_items").count() == lines.count()
+    assert maintenance.read_stored(spark, wh, "customers").count() == records.count()
+    with pytest.raises(ValueError, match="no valid document"):
+        maintenance.refresh_from_files(tables.customer_csv_files(spark, small_dir),
+                                       tables.order_feed_files(spark, small_dir).limit(0), wh)
+    assert maintenance.read_stored(spark, wh, "order_items").count() == lines.count()
