@@ -19,8 +19,9 @@ the full header-customer pairs.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import DEFAULT_AS_OF, cutoff_literal, month_label
@@ -141,8 +142,7 @@ def monthly_trends(
     ``sql`` works on headers alone: only months with headers appear and null
     times form a null month. ``frame`` counts header-customer pairs of the
     left join, drops null times, and fills every month between the first and
-    the last with zeros. The month grid is generated from the aggregated
-    bounds, so no data reaches the driver.
+    the last with zeros.
     """
     if semantics == "sql":
         return (
@@ -172,18 +172,26 @@ def monthly_trends(
         F.sum(F.col("_orders") * F.col("_weight")).alias("total_orders"),
         F.sum(F.col("_amount") * F.col("_weight")).alias("_revenue"),
     )
-    spine = months.agg(
-        F.min("month_start").alias("lo"), F.max("month_start").alias("hi")
-    ).select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    return (
-        spine.join(months, "month_start", "left")
-        .select(
-            month_label(F.col("month_start")).alias("order_month"),
-            F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
-            _money(F.coalesce(F.col("_revenue"), F.lit(0))).alias("total_revenue"),
-        )
-        .orderBy("order_month")
+    return every_month(months)
+
+
+def every_month(months: DataFrame) -> DataFrame:
+    """Monthly totals with zeros for the empty months between the first and the last.
+
+    ``months`` has one row per ``month_start`` with ``total_orders`` and ``_revenue``. Each
+    month also gives the empty ones up to the next, so the totals are computed once.
+    """
+    following = F.lead("month_start").over(Window.partitionBy(F.lit(0)).orderBy("month_start"))
+    last = F.coalesce(F.add_months("_next", -1), F.col("month_start"))
+    filled = months.withColumn("_next", following).select(
+        "*", F.explode(F.sequence("month_start", last, F.expr("INTERVAL 1 MONTH"))).alias("_month")
     )
+    own = F.col("_month") == F.col("month_start")
+    return filled.select(
+        month_label("_month").alias("order_month"),
+        F.when(own, F.col("total_orders")).otherwise(0).cast("bigint").alias("total_orders"),
+        _money(F.coalesce(F.when(own, F.col("_revenue")), F.lit(0))).alias("total_revenue"),
+    ).orderBy("order_month")
 
 
 MONTHLY_TRENDS_HEADERS_SQL = f"""WITH {HEADERS_CTE}
@@ -325,3 +333,133 @@ WHERE h.order_date_time >= TIMESTAMP '2025-11-20 12:00:00'
 GROUP BY c.customer_name
 ORDER BY total_spend DESC, c.customer_name
 LIMIT 10"""
+
+
+# ---------------------------------------------------------------- all four from one join
+
+
+def paired_totals(
+    headers: DataFrame,
+    customer_rows: DataFrame,
+    as_of: str | dt.datetime | None = DEFAULT_AS_OF,
+    days: int = 30,
+) -> DataFrame:
+    """Totals per mobile and month beside each customer name and region of that mobile.
+
+    All four KPIs follow from this table under either semantics, so a report that
+    stores it reads the orders once. ``_rows`` counts the customer rows; it is null
+    for headers without a customer, which keep one row.
+    """
+    recent = F.col("order_date_time") >= cutoff_literal(as_of, days)
+    hdr = headers.groupBy("mobile_number", F.trunc("order_date_time", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum("total_amount").alias("_amount"),
+        F.count_if(recent).alias("_recent_orders"),
+        F.sum(F.when(recent, F.col("total_amount"))).alias("_recent_amount"),
+    )
+    cust = _customer_counts(customer_rows, "mobile_number", "customer_name", "region").withColumnRenamed(
+        "mobile_number", "_m"
+    )
+    return hdr.join(cust, F.col("mobile_number").eqNullSafe(F.col("_m")), "left").drop("_m")
+
+
+def kpis_of_pairs(totals: DataFrame, semantics: str, k: int = 10, min_orders: int = 2) -> dict[str, DataFrame]:
+    """The four KPIs from ``paired_totals``; the columns are those of the single KPI functions."""
+    if semantics not in ("sql", "frame"):
+        raise ValueError(f"unknown semantics {semantics!r}")
+    frame = semantics == "frame"
+    weight = F.coalesce("_rows", F.lit(1))
+    orders = F.sum(F.col("_orders") * weight)
+    pairs = totals if frame else totals.where(F.col("mobile_number").isNotNull() & F.col("_rows").isNotNull())
+
+    def total(amount: str) -> Column:
+        summed = F.sum(F.col(amount) * weight)
+        return _money(F.coalesce(summed, F.lit(0)) if frame else summed)
+
+    named = pairs.where(F.col("customer_name").isNotNull()) if frame else pairs
+    placed = pairs.where(F.col("region").isNotNull()) if frame else pairs
+    if frame:
+        months = every_month(
+            totals.where(F.col("month_start").isNotNull())
+            .groupBy("month_start")
+            .agg(orders.alias("total_orders"), F.sum(F.col("_amount") * weight).alias("_revenue"))
+        )
+    else:
+        # A mobile's months repeat for each of its customers; headers alone count once.
+        alone = totals.groupBy("mobile_number", "month_start").agg(
+            F.max("_orders").alias("_orders"), F.max("_amount").alias("_amount")
+        )
+        months = (
+            alone.groupBy(month_label("month_start").alias("order_month"))
+            .agg(F.sum("_orders").alias("total_orders"), _money(F.sum("_amount")).alias("total_revenue"))
+            .orderBy(F.asc_nulls_first("order_month"))
+        )
+    repeat_keys = ["customer_name"] if frame else ["customer_name", "mobile_number"]
+    return {
+        "repeat_customers": named.groupBy(*repeat_keys)
+        .agg(orders.alias("order_count"))
+        .where(F.col("order_count") >= min_orders)
+        .orderBy(*repeat_keys),
+        "monthly_trends": months,
+        "regional_revenue": placed.groupBy("region")
+        .agg(total("_amount").alias("total_revenue"))
+        .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("region")),
+        "top_spenders": named.where(F.col("_recent_orders") > 0)
+        .groupBy("customer_name")
+        .agg(total("_recent_amount").alias("total_spend"))
+        .orderBy(F.desc_nulls_last("total_spend"), F.asc_nulls_first("customer_name"))
+        .limit(k),
+    }
+
+
+def report_difference(totals: DataFrame) -> DataFrame:
+    """Every KPI under both semantics side by side per key, and frame minus sql."""
+    sides = {}
+    for semantics in ("sql", "frame"):
+        frames = kpis_of_pairs(totals, semantics)
+        frames["repeat_customers"] = (
+            frames["repeat_customers"].groupBy("customer_name").agg(F.sum("order_count").alias("order_count"))
+        )
+        parts = [
+            df.select(
+                F.lit(kpi).alias("kpi"),
+                F.lit(measure).alias("measure"),
+                F.col(df.columns[0]).alias("key"),
+                _money(F.col(measure)).alias(f"{semantics}_value"),
+            )
+            for kpi, df in frames.items()
+            for measure in df.columns[1:]
+        ]
+        sides[semantics] = reduce(DataFrame.unionByName, parts)
+    sql, frame = sides["sql"].alias("s"), sides["frame"].alias("f")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("kpi", "measure", "key")]
+    difference = F.coalesce("frame_value", F.lit(0)) - F.coalesce("sql_value", F.lit(0))
+    return sql.join(frame, same, "full_outer").select(
+        *[F.coalesce(f"s.{c}", f"f.{c}").alias(c) for c in ("kpi", "measure", "key")],
+        "sql_value",
+        "frame_value",
+        _money(difference).alias("difference"),
+    )
+
+
+REPORT_DIFFERENCE_SQL = f"""
+WITH s AS (
+  SELECT 'repeat_customers' AS kpi, 'order_count' AS measure, customer_name AS key, SUM(order_count) AS v
+  FROM ({REPEAT_CUSTOMERS_INNER_SQL}) GROUP BY customer_name
+  UNION ALL SELECT 'monthly_trends', 'total_orders', order_month, total_orders FROM ({MONTHLY_TRENDS_HEADERS_SQL})
+  UNION ALL SELECT 'monthly_trends', 'total_revenue', order_month, total_revenue FROM ({MONTHLY_TRENDS_HEADERS_SQL})
+  UNION ALL SELECT 'regional_revenue', 'total_revenue', region, total_revenue FROM ({REGIONAL_REVENUE_INNER_SQL})
+  UNION ALL SELECT 'top_spenders', 'total_spend', customer_name, total_spend FROM ({TOP_SPENDERS_INNER_SQL})
+), f AS (
+  SELECT 'repeat_customers' AS kpi, 'order_count' AS measure, customer_name AS key, order_count AS v
+  FROM ({REPEAT_CUSTOMERS_LEFT_SQL})
+  UNION ALL SELECT 'monthly_trends', 'total_orders', order_month, total_orders FROM ({MONTHLY_TRENDS_LEFT_SQL})
+  UNION ALL SELECT 'monthly_trends', 'total_revenue', order_month, total_revenue FROM ({MONTHLY_TRENDS_LEFT_SQL})
+  UNION ALL SELECT 'regional_revenue', 'total_revenue', region, total_revenue FROM ({REGIONAL_REVENUE_LEFT_SQL})
+  UNION ALL SELECT 'top_spenders', 'total_spend', customer_name, total_spend FROM ({TOP_SPENDERS_LEFT_SQL})
+)
+SELECT COALESCE(s.kpi, f.kpi) AS kpi, COALESCE(s.measure, f.measure) AS measure, COALESCE(s.key, f.key) AS key,
+       CAST(s.v AS DECIMAL(28,2)) AS sql_value, CAST(f.v AS DECIMAL(28,2)) AS frame_value,
+       CAST(COALESCE(f.v, 0) - COALESCE(s.v, 0) AS DECIMAL(28,2)) AS difference
+FROM s FULL OUTER JOIN f
+  ON s.kpi = f.kpi AND s.measure = f.measure AND s.key IS NOT DISTINCT FROM f.key"""

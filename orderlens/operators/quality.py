@@ -208,20 +208,28 @@ SELECT region, normalized, record_count, COUNT(*) OVER (PARTITION BY normalized)
 
 
 def kpi_reconciliation(headers: DataFrame, customer_rows: DataFrame) -> DataFrame:
-    """Regional revenue under both semantics side by side, with their difference."""
-    sql_side = kpis.regional_revenue(headers, customer_rows, "sql").select(
-        F.col("region").alias("_r"), F.col("total_revenue").alias("sql_revenue")
-    )
-    frame_side = kpis.regional_revenue(headers, customer_rows, "frame").select(
-        "region", F.col("total_revenue").alias("frame_revenue")
+    """Regional revenue under both semantics side by side, with their difference.
+
+    One join serves both: a pair without a mobile counts only for the data-frame side,
+    a pair without a region only for the database side.
+    """
+    hdr = headers.groupBy("mobile_number").agg(F.sum("total_amount").alias("_amount"))
+    cust = customer_rows.groupBy(F.col("mobile_number").alias("_m"), "region").agg(F.count(F.lit(1)).alias("_rows"))
+    with_mobile = F.col("mobile_number").isNotNull()
+    amount = F.col("_rows") * F.col("_amount")
+    regions = (
+        hdr.join(cust, F.col("mobile_number").eqNullSafe(F.col("_m")))
+        .where(with_mobile | F.col("region").isNotNull())
+        .groupBy("region")
+        .agg(
+            F.sum(F.when(with_mobile, amount)).cast(MONEY_SUM).alias("sql_revenue"),
+            F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_SUM).alias("_all"),
+        )
     )
-    joined = sql_side.join(frame_side, F.col("_r").eqNullSafe(F.col("region")), "full_outer")
-    diff = F.coalesce(F.col("frame_revenue"), F.lit(0)) - F.coalesce(F.col("sql_revenue"), F.lit(0))
-    return joined.select(
-        F.coalesce(F.col("region"), F.col("_r")).alias("region"),
-        "sql_revenue",
-        "frame_revenue",
-        diff.cast(MONEY_SUM).alias("difference"),
+    frame = F.when(F.col("region").isNotNull(), F.col("_all"))
+    difference = F.coalesce(frame, F.lit(0)) - F.coalesce("sql_revenue", F.lit(0))
+    return regions.select(
+        "region", "sql_revenue", frame.alias("frame_revenue"), difference.cast(MONEY_SUM).alias("difference")
     )
 
 

@@ -446,3 +446,47 @@ def customer_feed_change_summary(spark: SparkSession, base_dir: str) -> DataFram
     return csv_feed.change_summary(
         tables.customer_csv_files(spark, base_dir), tables.customer_records(spark, base_dir)
     )
+
+
+def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers scored 1 to 5 on how recently, how often and for how much they ordered."""
+    return analytics.customer_rfm_scores(cut_lineage(analytics.buyers(_headers(spark, base_dir))))
+
+
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's orders and revenue grew as late orders arrived."""
+    return analytics.revenue_restatements(tables.order_lines(spark, base_dir))
+
+
+def skus_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKU pairs on the same order, how often, and their lift over chance."""
+    return analytics.skus_bought_together(tables.order_lines(spark, base_dir))
+
+
+def kpi_report_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every KPI under both semantics side by side per key."""
+    totals = kpis.paired_totals(_headers(spark, base_dir), _customers(spark, base_dir))
+    return kpis.report_difference(cut_lineage(totals))
+
+
+def regional_revenue_at_order_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue by the region customers had when ordering, beside the region they have now."""
+    delivered = xml_feed.parse_order_documents(tables.order_feed_files(spark, base_dir))
+    headers = _headers(spark, base_dir).unionByName(normalize.order_headers(delivered)).distinct()
+    changes = csv_feed.parse_customer_documents(tables.customer_csv_files(spark, base_dir))
+    records = tables.customer_records(spark, base_dir)
+    versions = cut_lineage(
+        customer_ops.version_intervals(customer_ops.latest_per_moment(changes, records))
+    )
+    return analytics.regional_revenue_at_order_time(headers, versions, _hot_mobiles(spark, base_dir))
+
+
+def apply_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional orders and revenue before and after the delivered documents are applied, in a new warehouse."""
+    warehouse = fresh_dir(spark, "warehouse")
+    maintenance.load_tables(
+        tables.customer_records(spark, base_dir), tables.order_lines(spark, base_dir), warehouse
+    )
+    return maintenance.regions_before_and_after(
+        tables.customer_csv_files(spark, base_dir), tables.order_feed_files(spark, base_dir), warehouse
+    )

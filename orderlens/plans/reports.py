@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from orderlens.functions.columns import DEFAULT_AS_OF, _parse_ntz
 from orderlens.operators import kpis
+from orderlens.plans.storage import cut_lineage
 from orderlens.schemas import MONEY_SUM
 
 # Spark SQL statements of the sql-semantics KPIs. Each side of a join is
@@ -132,17 +133,13 @@ def sql_report_frames(
 def frame_report_frames(
     customers: DataFrame,
     headers: DataFrame,
-    as_of: str | dt.datetime = DEFAULT_AS_OF,
+    as_of: str | dt.datetime | None = DEFAULT_AS_OF,
     days: int = 30,
     k: int = 10,
 ) -> dict[str, DataFrame]:
-    """The four frame-semantics KPIs from the DataFrame operators."""
-    return {
-        "repeat_customers": kpis.repeat_customers(headers, customers, "frame"),
-        "monthly_trends": kpis.monthly_trends(headers, customers, "frame"),
-        "regional_revenue": kpis.regional_revenue(headers, customers, "frame"),
-        "top_spenders": kpis.top_spenders(headers, customers, "frame", as_of, days, k),
-    }
+    """The four frame-semantics KPIs from one shared left join, which is stored first."""
+    totals = cut_lineage(kpis.paired_totals(headers, customers, as_of, days))
+    return kpis.kpis_of_pairs(totals, "frame", k)
 
 
 _MEASURES = {

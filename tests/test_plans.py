@@ -40,10 +40,17 @@ def test_distinct_headers_aggregate_before_the_shuffle(spark, small_dir):
 
 
 def test_xml_parse_runs_once_after_spreading(spark, small_dir):
-    text = plan(jobs.parse_order_feed(spark, small_dir))
+    from orderlens.sources import tables, xml_feed
+
+    text = plan(xml_feed.parse_order_documents(tables.order_feed_files(spark, small_dir)))
     assert text.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("job", [jobs.monthly_trends_frame, jobs.kpi_reconciliation], ids=lambda j: j.__name__)
+def test_reports_read_the_order_lines_once(spark, small_dir, job):
+    assert plan(job(spark, small_dir)).count("order_lines.parquet") == 1
+
+
 def test_hot_keys_take_the_salted_join(spark, small_dir):
     from orderlens.operators import normalize
     from orderlens.sources import tables

@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same, duck_rows, spark_rows
 from conftest import duck
 
-from orderlens.operators import analytics, approx, normalize, profiling, quality
+from orderlens.operators import analytics, approx, kpis, normalize, profiling, quality
 from orderlens.plans import jobs
 
 CASES = [
@@ -34,6 +34,10 @@ CASES = [
     (jobs.customer_cohorts, analytics.CUSTOMER_COHORTS_SQL, False),
     (jobs.sku_quantity_totals, analytics.SKU_QUANTITY_TOTALS_SQL, False),
     (jobs.approx_top_skus, approx.FREQUENT_SKUS_SQL, False),
+    (jobs.customer_rfm_scores, analytics.CUSTOMER_RFM_SCORES_SQL, False),
+    (jobs.revenue_restatements, analytics.REVENUE_RESTATEMENTS_SQL, False),
+    (jobs.skus_bought_together, analytics.SKUS_BOUGHT_TOGETHER_SQL, False),
+    (jobs.kpi_report_diff, kpis.REPORT_DIFFERENCE_SQL, False),
 ]
 
 
