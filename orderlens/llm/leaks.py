@@ -1,7 +1,9 @@
 """Find benchmark items in documents, also reworded ones.
 
 Latent semantic retrieval: a randomised singular value decomposition of the
-benchmark's TF-IDF passages gives every passage a short vector. Documents are
+benchmark's TF-IDF passages gives every passage a short vector. Each group of at
+most ``RANK`` items has a latent space of its own, with as many dimensions as items,
+so that no part of an item's weight is lost however large the benchmark is. Documents are
 cut into overlapping passages, and a passage whose vector is close to an item's
 is a candidate. Candidates are checked word by word: the longest common
 subsequence with the item must cover most of the item, and most of its answer,
@@ -9,8 +11,8 @@ which is its last part unless the benchmark has a column ``answer``.
 
 Document frequencies are counted over the whole corpus. Passages with hardly
 any weight on words of the benchmark can't be close to an item and aren't
-projected. Items are searched in blocks of ``ITEMS``, so that what tasks receive
-has a fixed size.
+projected. Items are searched in blocks of at most ``ITEMS``, all groups of a block in one
+pass over the documents, so that what tasks receive has a bounded size.
 
 Defined results: null and blank texts, of items too, match nothing; repeated rows are
 reported alike; an empty table or benchmark gives an empty result.
@@ -32,22 +34,31 @@ from orderlens.llm.words import Words, hash_words, slices
 
 #: Words of a passage and from one passage to the next.
 PASSAGE, STEP = 32, 16
-#: Dimensions of the latent space at most, and items searched at once.
-RANK, ITEMS = 256, 5000
+#: Items that share a latent space, and its dimensions, at most; items searched at once, and characters of them after which a block ends.
+RANK, ITEMS, ITEM_CHARS = 256, 5000, 2_000_000
 #: Least cosine of a candidate; least share of an item and of its answer found in order.
 CLOSE, COVERED, ANSWERED = 0.3, 0.6, 0.5
 #: Share of an item's words that its answer has, where the benchmark has no answers.
 ANSWER_PART = 4
 
 
+class Group(NamedTuple):
+    """``vectors`` projects TF-IDF weights of the group's ``words``, places among those of the index, to the latent
+    space that ``items`` lie in; ``first`` is the number of the first item."""
+
+    words: np.ndarray
+    vectors: np.ndarray
+    items: np.ndarray
+    first: int
+
+
 class Index(NamedTuple):
-    """``vectors`` projects TF-IDF weights of the known ``words`` to the latent space that ``items`` lie in."""
+    """A block of items: its ``words`` (sorted hashes) with their weights, and its items in groups."""
 
     words: np.ndarray
     idf: np.ndarray
     unknown_idf: float
-    vectors: np.ndarray
-    items: np.ndarray
+    groups: list[Group]
     ids: list[int]
     texts: list[np.ndarray]
     answers: list[np.ndarray]
@@ -82,25 +93,38 @@ def document_frequencies(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray
     return total[:-1], int(total[-1])
 
 
-def randomised_svd(passages: DataFrame, n_words: int, rank: int, rounds: int = 3) -> np.ndarray:
-    """The leading right singular vectors of a sparse matrix with rows ``words, weights``.
-
-    Each round multiplies by the matrix and its transpose where the rows are; only
-    ``n_words`` times ``rank`` numbers a partition come back.
-    """
-    basis = np.linalg.qr(np.random.default_rng(1).standard_normal((n_words, rank)))[0]
+def randomised_svd(matrix: np.ndarray, rounds: int = 3) -> np.ndarray:
+    """The leading right singular vectors of a matrix, as many as it has rows or columns."""
+    basis = np.linalg.qr(np.random.default_rng(1).standard_normal((matrix.shape[1], min(matrix.shape))))[0]
     for _ in range(rounds):
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis))[0]
+    return basis
 
-        def multiplied(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(basis.shape)
-            for batch in batches:
-                for words, weights in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    total[words] += np.outer(weights, np.asarray(weights) @ basis[words])
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
 
-        parts = [np.frombuffer(r[0], np.float32).reshape(basis.shape) for r in passages.mapInArrow(multiplied, "total binary").toLocalIterator()]
-        basis = np.linalg.qr(np.sum(parts, 0, dtype=np.float64))[0]
-    return basis
+def latent_spaces(spark: SparkSession, items: list[tuple[np.ndarray, np.ndarray]]) -> list[Group]:
+    """Groups of items that are given by their words and weights; a task decomposes one group at a time."""
+    groups = [items[i : i + RANK] for i in range(0, len(items), RANK)]
+    rows = [(i, [len(x) for x, _ in g], np.concatenate([x for x, _ in g]).tolist(), np.concatenate([x for _, x in g]).tolist()) for i, g in enumerate(groups)]
+
+    def decomposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for nth, lengths, places, weights in zip(*[x.to_pylist() for x in batch.columns]):
+                words, column = np.unique(places, return_inverse=True)
+                matrix = np.zeros((len(lengths), len(words)))
+                matrix[np.repeat(np.arange(len(lengths)), lengths), column] = weights
+                vectors = randomised_svd(matrix)
+                placed = matrix @ vectors
+                placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
+                found = [x.tobytes() for x in (words, vectors.astype(np.float32), placed.astype(np.float32))]
+                yield pa.RecordBatch.from_arrays([pa.array([nth]), *[pa.array([x], pa.binary()) for x in found]], ["nth", "words", "vectors", "items"])
+
+    given = spark.createDataFrame(rows, "nth long, lengths array<long>, words array<long>, weights array<double>").repartition(len(rows))
+    found = []
+    for nth, words, vectors, placed in given.mapInArrow(decomposed, "nth long, words binary, vectors binary, items binary").toLocalIterator():
+        words = np.frombuffer(words, np.int64)
+        vectors = np.frombuffer(vectors, np.float32).reshape(len(words), -1)
+        found.append(Group(words, vectors, np.frombuffer(placed, np.float32).reshape(-1, vectors.shape[1]), nth * RANK))
+    return sorted(found, key=lambda group: group.first)
 
 
 def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> Index | None:
@@ -120,13 +144,8 @@ def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> In
     for text in texts:
         own, counts = np.unique(np.searchsorted(known, text), return_counts=True)
         weights = counts * idf[own]
-        rows.append((own.tolist(), (weights / max(np.linalg.norm(weights), 1e-9)).tolist()))
-    spark = docs.sparkSession
-    passages = spark.createDataFrame(rows, "words array<long>, weights array<double>").repartition(4)
-    vectors = randomised_svd(passages, len(known), min(RANK, len(known), len(rows)))
-    placed = np.array([np.asarray(weights) @ vectors[own] for own, weights in rows])
-    placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
-    return Index(known, idf, float(np.log(n_docs + 2)), vectors.astype(np.float32), placed.astype(np.float32), ids, texts, answers)
+        rows.append((own, weights / max(np.linalg.norm(weights), 1e-9)))
+    return Index(known, idf, float(np.log(n_docs + 2)), latent_spaces(docs.sparkSession, rows), ids, texts, answers)
 
 
 def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
@@ -142,35 +161,39 @@ def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
 
 
 def candidates(words: Words, index: Index) -> Iterator[tuple[int, int, int, float]]:
-    """``text, start, item, cosine`` of the passages that are close to an item, in the order of the texts.
+    """``text, start, item, cosine`` of the passages that are close to an item, for each item in the order of the texts.
 
-    The cosine of a passage with any item is at most the square root of the share
-    that words of the benchmark have in its squared weights, so others are passed over.
+    The cosine of a passage with any item of a group is at most the square root of the share
+    that words of the group have in its squared weights, so others are passed over.
     """
     at = np.minimum(np.searchsorted(index.words, words.hashes), len(index.words) - 1)
     known = index.words[at] == words.hashes
     weights = np.where(known, index.idf[at], index.unknown_idf)
     upto = np.concatenate([[0.0], np.cumsum(weights**2)])
-    of_items = np.concatenate([[0.0], np.cumsum(np.where(known, weights**2, 0))])
     lengths = np.diff(words.splits)
     count = np.where(lengths > 0, np.maximum(-(-(lengths - PASSAGE) // STEP), 0) + 1, 0)
     text = np.repeat(np.arange(len(lengths)), count)
     starts = words.splits[text] + (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * STEP
     ends = np.minimum(starts + PASSAGE, words.splits[text + 1])
     whole = upto[ends] - upto[starts]
-    likely = np.flatnonzero((of_items[ends] - of_items[starts] >= CLOSE**2 * whole) & (of_items[ends] > of_items[starts]))
-    for some in np.array_split(likely, len(likely) // 1000 + 1):
-        if not len(some):
-            continue
-        lengths = ends[some] - starts[some]
-        nth = np.repeat(np.arange(len(some)), lengths)
-        places = np.arange(len(nth)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(starts[some], lengths)
-        nth, places = nth[known[places]], places[known[places]]
-        parts = index.vectors[at[places]] * weights[places].astype(np.float32)[:, None]
-        vectors = np.add.reduceat(parts, np.flatnonzero(np.diff(nth, prepend=-1)))
-        cosines = vectors @ index.items.T / np.sqrt(whole[some])[:, None]
-        for i, item in np.argwhere(cosines >= CLOSE).tolist():
-            yield int(text[some[i]]), int(starts[some[i]]), item, float(cosines[i, item])
+    for group in index.groups:
+        row = np.full(len(index.words), -1)
+        row[group.words] = np.arange(len(group.words))
+        row = np.where(known, row[at], -1)
+        of_items = np.concatenate([[0.0], np.cumsum(np.where(row >= 0, weights**2, 0))])
+        likely = np.flatnonzero((of_items[ends] - of_items[starts] >= CLOSE**2 * whole) & (of_items[ends] > of_items[starts]))
+        for some in np.array_split(likely, len(likely) // 1000 + 1):
+            if not len(some):
+                continue
+            lengths = ends[some] - starts[some]
+            nth = np.repeat(np.arange(len(some)), lengths)
+            places = np.arange(len(nth)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(starts[some], lengths)
+            nth, places = nth[row[places] >= 0], places[row[places] >= 0]
+            parts = group.vectors[row[places]] * weights[places].astype(np.float32)[:, None]
+            vectors = np.add.reduceat(parts, np.flatnonzero(np.diff(nth, prepend=-1)))
+            cosines = vectors @ group.items.T / np.sqrt(whole[some])[:, None]
+            for i, item in np.argwhere(cosines >= CLOSE).tolist():
+                yield int(text[some[i]]), int(starts[some[i]]), group.first + item, float(cosines[i, item])
 
 
 def search(docs: DataFrame, index: Index) -> DataFrame:
@@ -203,10 +226,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = benchmark.select(F.col("item_id").cast("long"), "text", answer).toLocalIterator()
     matches = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, covered double, answered double, cosine double")
     block: list[tuple] = []
+    chars = 0
     for row in rows:
         block.append(tuple(row))
-        if len(block) == ITEMS:
-            matches, block = _with_block(matches, docs, block), []
+        chars += len(row[1] or "")
+        if len(block) == ITEMS or chars >= ITEM_CHARS:
+            matches, block, chars = _with_block(matches, docs, block), [], 0
     return _with_block(matches, docs, block) if block else matches
 
 
