@@ -47,6 +47,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
     "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "cc-by-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "all-rights-reserved": ("All rights reserved.",),
 }
 FEATURES = 4096
 #: Ordinary paragraphs of the corpus, and variations of each notice, that the classifier is fitted on.
