@@ -1,14 +1,18 @@
 """Find licence notices and the family they belong to.
 
-A paragraph (a line) is classified by logistic regression on hashed word and
-word-pair counts. The classes are the licence families and ordinary text. The
-probability that a family must reach is calibrated on ordinary paragraphs kept
-out of the training, and a prediction counts only if the paragraph also holds
-most of the word pairs of one of the family's notices.
+A passage is classified by logistic regression on hashed word and word-pair
+counts. The classes are the licence families and ordinary text. The probability
+that a family must reach is calibrated on ordinary paragraphs kept out of the
+training, and a prediction counts only if the passage also holds most of the
+word pairs of one of the family's notices.
+
+Passages may run over the ends of lines, since notices are often wrapped, but not
+over a blank line. Only those that hold enough word pairs of a notice can count, so
+others aren't classified. Of passages that overlap, the one nearest to a notice counts.
 
 The classifier is trained from labelled samples: variations of the notices
 below, and up to ``ORDINARY`` paragraphs of the corpus. Every paragraph of every
-document is then classified.
+document is then searched.
 
 Defined results: null and empty texts have no paragraphs; repeated rows are
 reported alike; an empty table gives an empty result.
@@ -52,7 +56,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
 FEATURES = 4096
 #: Ordinary paragraphs of the corpus, and variations of each notice, that the classifier is fitted on.
 ORDINARY, VARIATIONS = 2500, 80
-#: Share of a notice's word pairs that a paragraph must hold.
+#: Share of a notice's word pairs that a passage must hold.
 CONFIRMED = 0.7
 
 
@@ -75,10 +79,42 @@ class Classifier(NamedTuple):
         return scores / scores.sum(1, keepdims=True)
 
     def confirmed(self, family: int, hashes: np.ndarray) -> float:
-        """The largest share of a notice of the family that the paragraph holds."""
+        """The largest share of a notice of the family that the passage holds."""
         own = runs(hashes, 2)
         return max(float(np.isin(pairs, own).mean()) for of, pairs in self.notices if of == family)
 
+    def passages(self, hashes: np.ndarray, paragraph: np.ndarray) -> list[tuple[int, int]]:
+        """``start, end`` of passages that may hold enough of a notice; ``paragraph`` numbers the one of each word."""
+        pairs = runs(hashes, 2)
+        at = np.flatnonzero(np.isin(pairs, np.concatenate([x for _, x in self.notices])) & (np.diff(paragraph) == 0))
+        place = at + paragraph[at] * 4 * max(len(x) for _, x in self.notices)  # paragraphs are out of reach of each other
+        found = set()
+        for _, notice in self.notices:
+            own = np.isin(pairs[at], notice)
+            starts, places = at[own], place[own]
+            for reach in (len(notice), 2 * len(notice)):  # as it stands, or with words put in
+                upto = np.searchsorted(places, places + reach)
+                enough = upto - np.arange(len(upto)) >= CONFIRMED * len(np.unique(notice))
+                found.update(zip(starts[enough].tolist(), (starts[upto[enough] - 1] + 2).tolist()))
+        return sorted(found)
+
+    def judged(self, hashes: np.ndarray, paragraph: np.ndarray) -> list[tuple[int, int, float, float]]:
+        """``start, family, probability, notice_share`` of each notice."""
+        passages = self.passages(hashes, paragraph)
+        if not passages:
+            return []
+        own = [features(hashes[a:b]) for a, b in passages]
+        chances = self.probabilities(np.array([self.weights[x].sum(0) for x in own]), np.array([len(x) for x in own]))
+        family = chances[:, :-1].argmax(1).tolist()
+        likely = [(a, b, k, float(p[k])) for (a, b), k, p in zip(passages, family, chances) if p[k] >= self.least]
+        shares = [(self.confirmed(k, hashes[a:b]), a, b, k, p) for a, b, k, p in likely]
+        taken, kept = np.zeros(len(hashes), bool), []
+        for share, a, b, k, p in sorted(shares, key=lambda x: (-x[0], x[2] - x[1], x[1])):
+            if share >= CONFIRMED and not taken[a:b].any():
+                taken[a:b] = True
+                kept.append((a, k, p, share))
+        return sorted(kept)
+
 
 def paragraphs(texts: pa.Array) -> Iterator[np.ndarray]:
     words = hash_words(texts, lower=True, in_word=BARE)
@@ -127,7 +163,7 @@ def train(ordinary: Sequence[str], notices: Mapping[str, Sequence[str]] = NOTICE
 
 
 def find_notices(docs: DataFrame, model: Classifier) -> DataFrame:
-    """``doc_id, line, family, probability, notice_share`` of each notice; lines count from 0."""
+    """``doc_id, line, family, probability, notice_share`` of each notice; ``line`` is the one it begins on, from 0."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,22 +174,12 @@ def find_notices(docs: DataFrame, model: Classifier) -> DataFrame:
                 ends = np.flatnonzero(words.data == 10)
                 line = np.searchsorted(ends, words.starts)
                 owner = np.repeat(np.arange(few.num_rows), np.diff(words.splits))
-                first = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-                counts = np.diff(first, append=len(line))
-                known = model.weights[words.hashes & np.uint64(FEATURES - 1)]
-                joined = model.weights[runs(words.hashes, 2) & np.uint64(FEATURES - 1)]
-                together = np.append(np.repeat(True, len(joined)), False)
-                together[first[1:] - 1] = False  # no pair over the end of a line
-                known[:-1][together[:-1]] += joined[together[:-1]]
-                chances = model.probabilities(np.add.reduceat(known, first), 2 * counts - 1)
-                family = chances[:, :-1].argmax(1)
+                apart = (np.diff(line, prepend=0) > 1) | (np.diff(owner, prepend=0) != 0)  # after a blank line or another text
                 rows = []
-                for i in np.flatnonzero(chances[np.arange(len(first)), family] >= model.least):
-                    share = model.confirmed(int(family[i]), words.hashes[first[i] : first[i] + counts[i]])
-                    if share >= CONFIRMED:
-                        doc = int(owner[first[i]])
-                        before = int(np.searchsorted(ends, words.texts[doc]))
-                        rows.append((few.column("doc_id")[doc].as_py(), int(line[first[i]]) - before, model.families[family[i]], float(chances[i, family[i]]), share))
+                for start, family, chance, share in model.judged(words.hashes, np.cumsum(apart)):
+                    doc = int(owner[start])
+                    before = int(np.searchsorted(ends, words.texts[doc]))
+                    rows.append((few.column("doc_id")[doc].as_py(), int(line[start]) - before, model.families[family], chance, share))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64()))], ["doc_id", "line", "family", "probability", "notice_share"])
 
