@@ -1,35 +1,45 @@
 """A small causal self-attention language model over subword ids, in numpy.
 
-The model predicts the class of the next id from the ids before it, by one
-attention head over a context window, and the id within its class by how often
-it occurs in the training corpus. So the softmax has few outputs while every
-id keeps a probability, and all probabilities of a place add up to one.
+One attention head over a context window gives a vector for each place. The next
+id is reached from it by a hierarchical softmax: ids are the leaves of a binary tree
+(a Huffman tree, so frequent ids are near the root), and at each node on the way the
+vector decides between two sides. So the context decides on every single id, at a cost
+of about ten decisions, and all probabilities of a place add up to one. Before any
+training the probabilities are those of the ids' counts.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-#: Width of the vectors, classes of ids, ids in a window, and ids that a window shares with the one before.
-WIDTH, CLASSES, WINDOW, OVERLAP = 8, 32, 32, 8
-CAUSAL = np.tril(np.ones((WINDOW, WINDOW), bool))
+#: Width of the vectors, ids in a window, and ids that a window shares with the one before.
+WIDTH, WINDOW, OVERLAP = 8, 32, 8
+#: How far training steps go.
+RATE = 0.1
+DISTANCE = np.arange(OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)
+
+
+class Tree(NamedTuple):
+    """The way to id ``i``: ``lengths[i]`` entries of ``nodes`` and ``sides`` (1 or -1) from ``first[i]`` on."""
+
+    first: np.ndarray
+    lengths: np.ndarray
+    nodes: np.ndarray
+    sides: np.ndarray
 
 
 class Model(NamedTuple):
-    """``query``, ``key``, ``value`` and ``own`` hold a vector for each id; ``near`` a weight for each distance."""
+    """``vectors`` holds for each id its query, key, value and own vector side by side; ``near`` a weight for each
+    distance; ``output`` for each node of the tree a vector and, last, a bias."""
 
-    query: np.ndarray
-    key: np.ndarray
-    value: np.ndarray
-    own: np.ndarray
+    vectors: np.ndarray
     near: np.ndarray
     output: np.ndarray
-    bias: np.ndarray
-    of_class: np.ndarray
-    in_class: np.ndarray
+    tree: Tree
 
 
 def windows(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -51,22 +61,28 @@ def windows(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         yield place, inside, inside & (np.arange(WINDOW) >= OVERLAP)
 
 
-def forward(model: Model, ids: np.ndarray, inside: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
-    """Attention weights, mixed vectors and class log-probabilities of a batch of windows, from place ``first`` on."""
-    query, key, value = model.query[ids[:, first:]], model.key[ids], model.value[ids]
-    distance = np.arange(first, WINDOW)[:, None] - np.arange(WINDOW)
-    bias = np.where(distance >= 0, model.near[np.maximum(distance, 0)], np.float32(-1e9))
+def forward(model: Model, ids: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors of a batch of windows, and attention weights and mixed vectors from place ``OVERLAP`` on."""
+    vectors = model.vectors[ids]
+    query, key, value, own = vectors[:, OVERLAP:, :WIDTH], *[vectors[:, :, k * WIDTH : (k + 1) * WIDTH] for k in (1, 2, 3)]
     scores = query @ key.transpose(0, 2, 1)
-    scores += bias
+    scores += np.where(DISTANCE >= 0, model.near[np.maximum(DISTANCE, 0)], np.float32(-1e9))
     scores += np.where(inside, np.float32(0), np.float32(-1e9))[:, None, :]
     scores -= scores.max(2, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(2, keepdims=True)
-    mixed = scores @ value + model.own[ids[:, first:]]
-    logits = mixed @ model.output + model.bias
-    logits -= logits.max(2, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(2, keepdims=True))
-    return scores, mixed, logits
+    return vectors, scores, scores @ value + own[:, OVERLAP:]
+
+
+def decisions(model: Model, mixed: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All decisions on the ways to ``ids``: where each id's begin, whose they are, their nodes, sides, and how clearly they are right."""
+    lengths = model.tree.lengths[ids]
+    begin = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(ids)), lengths)
+    at = np.arange(len(owner)) + np.repeat(model.tree.first[ids] - begin, lengths)
+    nodes, sides = model.tree.nodes[at], model.tree.sides[at]
+    output = model.output[nodes]
+    return begin, owner, nodes, sides, sides * (np.einsum("ij,ij->i", mixed[owner], output[:, :WIDTH]) + output[:, WIDTH])
 
 
 def score(model: Model, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -75,57 +91,79 @@ def score(model: Model, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     last = len(ids) - 1
     for place, inside, counts in windows(lengths):
         place = np.clip(place, 0, last)
-        logits = forward(model, ids[place], inside, OVERLAP)[2][counts[:, OVERLAP:]]
-        after = ids[np.minimum(place[counts] + 1, last)]
-        places[place[counts]] = logits[np.arange(len(after)), model.of_class[after]] + model.in_class[after]
+        mixed = forward(model, ids[place], inside)[2][counts[:, OVERLAP:]]
+        begin, *_, clear = decisions(model, mixed, ids[np.minimum(place[counts] + 1, last)])
+        places[place[counts]] = np.add.reduceat(np.minimum(clear, 0) - np.log(1 + np.exp(-np.abs(clear))), begin)
     starts = np.cumsum(lengths) - lengths
     return np.add.reduceat(places, starts) / np.log(10) if len(lengths) else places
 
 
-def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A class for each id, so that classes are about equally frequent, and its log-probability within it."""
-    smooth = counts + 1.0
-    order = np.argsort(-smooth, kind="stable")
-    share = np.cumsum(smooth[order]) / smooth.sum()
-    of_class = np.empty(len(counts), np.int64)
-    of_class[order] = np.minimum((share * CLASSES).astype(np.int64), CLASSES - 1)
-    of_class = np.unique(of_class, return_inverse=True)[1]  # a class that a frequent id fills up leaves others empty
-    total = np.bincount(of_class, smooth)
-    return of_class, np.log(smooth / total[of_class])
-
-
-def train(counts: np.ndarray, ids: np.ndarray, lengths: np.ndarray, passes: int = 3, rate: float = 0.02) -> Model:
-    """Fit the model by gradient descent (Adam) on texts given like those of ``score``."""
-    chance = np.random.default_rng(17)
-    of_class, in_class = classes(counts)
-    table = lambda: (0.1 * chance.standard_normal((len(counts), WIDTH))).astype(np.float32)
-    share = np.bincount(of_class, counts + 1.0)
-    parts = [table(), table(), table(), table(), np.zeros(WINDOW, np.float32), (0.1 * chance.standard_normal((WIDTH, len(share)))).astype(np.float32), np.log(share / share.sum()).astype(np.float32)]
-    first, second, step = [np.zeros_like(x) for x in parts], [np.zeros_like(x) for x in parts], 0
-    distance = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0)
-    last = len(ids) - 1
-    batches = [(ids[np.clip(place, 0, last)], ids[np.clip(place + 1, 0, last)], inside) for place, inside, _ in windows(lengths)]
-    for _ in range(passes):
-        for i in chance.permutation(len(batches)):
-            own, after, inside = batches[i]
-            model = Model(*parts, of_class, in_class)
-            weights, mixed, logits = forward(model, own, inside)
-            slope = np.exp(logits)
-            np.put_along_axis(slope, of_class[after][..., None], np.take_along_axis(slope, of_class[after][..., None], 2) - 1, 2)
-            slope *= (inside / max(inside.sum(), 1)).astype(np.float32)[..., None]
-            to_mixed = slope @ parts[5].T
-            to_weights = to_mixed @ parts[2][own].transpose(0, 2, 1)
+def untrained(counts: np.ndarray) -> Model:
+    """A model of two ids or more that gives each its share of the counts, each one higher, in any context."""
+    n = len(counts)
+    heap = [(c + 1, i) for i, c in enumerate(counts.tolist())]
+    heapq.heapify(heap)
+    above, side, bias = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.float32), np.zeros(n - 1)
+    for node in range(n - 1):
+        (less, a), (more, b) = heapq.heappop(heap), heapq.heappop(heap)
+        above[[a, b]], side[[a, b]], bias[node] = node, (-1, 1), np.log(more / less)
+        heapq.heappush(heap, (less + more, n + node))
+    ids, at, ways = np.arange(n), np.arange(n), []
+    while len(ids):
+        ways.append((ids, above[at], side[at]))
+        going = above[at] < n - 2  # the last node is the root
+        ids, at = ids[going], above[at][going] + n
+    owner, nodes, sides = (np.concatenate(x) for x in zip(*ways))
+    order = np.argsort(owner, kind="stable")
+    lengths = np.bincount(owner, minlength=n)
+    vectors = 0.3 * np.random.default_rng(17).standard_normal((n, 4 * WIDTH))
+    output = np.column_stack([np.zeros((n - 1, WIDTH)), bias])
+    return Model(vectors.astype(np.float32), np.zeros(WINDOW, np.float32), output.astype(np.float32), Tree(np.cumsum(lengths) - lengths, lengths, nodes[order], sides[order]))
+
+
+class Learner:
+    """Trains a copy of a model by gradient descent (Adagrad); ``squares`` tells how much each number has been moved."""
+
+    def __init__(self, model: Model) -> None:
+        self.model = Model(*[x.copy() for x in model[:3]], model.tree)
+        self.squares = [np.zeros_like(x) for x in model[:3]]
+
+    def move(self, part: int, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Follow the sum of the slopes of each row."""
+        order = np.argsort(rows.astype(np.uint16) if len(self.squares[part]) <= 1 << 16 else rows, kind="stable")
+        cuts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        own, slope = rows[order][cuts], np.add.reduceat(slopes[order], cuts)
+        squares = self.squares[part][own] + slope * slope
+        self.squares[part][own] = squares
+        self.model[part][own] -= RATE * slope / np.sqrt(1 + squares)
+
+    def learn(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Go once over texts given like those of ``score``."""
+        last = len(ids) - 1
+        for place, inside, counts in windows(lengths):
+            place = np.clip(place, 0, last)
+            own, counted = ids[place], counts[:, OVERLAP:]
+            vectors, weights, mixed = forward(self.model, own, inside)
+            query, key, value = vectors[:, OVERLAP:, :WIDTH], vectors[:, :, WIDTH : 2 * WIDTH], vectors[:, :, 2 * WIDTH : 3 * WIDTH]
+            begin, owner, nodes, sides, clear = decisions(self.model, mixed[counted], ids[np.minimum(place[counts] + 1, last)])
+            slope = (-sides / (1 + np.exp(np.minimum(clear, 80))))[:, None]
+            to_mixed = np.zeros_like(mixed)
+            to_mixed[counted] = np.add.reduceat(slope * self.model.output[nodes, :WIDTH], begin)
+            to_weights = to_mixed @ value.transpose(0, 2, 1)
             to_scores = weights * (to_weights - (to_weights * weights).sum(2, keepdims=True))
-            flat = own.ravel()
-            slopes = [np.zeros_like(x) for x in parts]
-            for k, x in enumerate((to_scores @ parts[1][own], to_scores.transpose(0, 2, 1) @ parts[0][own], weights.transpose(0, 2, 1) @ to_mixed, to_mixed)):
-                np.add.at(slopes[k], flat, x.reshape(-1, WIDTH))
-            np.add.at(slopes[4], distance[CAUSAL], to_scores.sum(0)[CAUSAL])
-            slopes[5] = np.tensordot(mixed, slope, ((0, 1), (0, 1)))
-            slopes[6] = slope.sum((0, 1))
-            step += 1
-            for x, g, m, v in zip(parts, slopes, first, second):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                x -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    return Model(*parts, of_class, in_class.astype(np.float32))
+            to_vectors = np.zeros_like(vectors)
+            to_vectors[:, OVERLAP:, :WIDTH] = to_scores @ key
+            to_vectors[:, :, WIDTH : 2 * WIDTH] = to_scores.transpose(0, 2, 1) @ query
+            to_vectors[:, :, 2 * WIDTH : 3 * WIDTH] = weights.transpose(0, 2, 1) @ to_mixed
+            to_vectors[:, OVERLAP:, 3 * WIDTH :] = to_mixed
+            self.move(2, nodes, np.concatenate([slope * mixed[counted][owner], slope], 1))
+            self.move(0, own.ravel(), to_vectors.reshape(-1, 4 * WIDTH))
+            self.move(1, DISTANCE[DISTANCE >= 0], to_scores.sum(0)[DISTANCE >= 0])
+
+
+def train(counts: np.ndarray, ids: np.ndarray, lengths: np.ndarray, passes: int = 3) -> Model:
+    """A model of texts that fit in memory."""
+    learner = Learner(untrained(counts))
+    for _ in range(passes):
+        learner.learn(ids, lengths)
+    return learner.model
