@@ -8,8 +8,10 @@ probability of its subword ids under a causal self-attention model (see
 Word counts are too many to send around. Tasks keep the ``COMMON`` most frequent words
 to themselves; all others go to buckets by hash, and each bucket counts its words
 and answers every document with one sum. So no bucket receives a word that most
-documents hold. The attention model's vectors are fitted on a sample of ``SAMPLE_ROWS``
-training documents; its subword counts come from all of them.
+documents hold.
+
+The attention model learns from all training documents, long ones too. In each of ``PASSES``
+passes every task trains a copy of the model on its own documents, and the copies are averaged.
 
 Defined results: a null text counts as an empty one, which is the end token alone; repeated rows are
 scored alike and each counts in training; an empty table gives an empty result.
@@ -32,10 +34,12 @@ from orderlens.llm.text import documents, stored
 from orderlens.llm.token_files import encoder
 from orderlens.llm.words import hash_words, slices
 
-#: Words counted in every task, and training documents that they and the attention model are chosen on.
+#: Words counted in every task, and training documents that they are chosen on.
 COMMON, SAMPLE_ROWS = 4096, 600
 #: Bytes of a sampled document at most.
 SAMPLE_BYTES = 50_000
+#: Times that the attention model sees each training document, and pieces in which its copies are averaged.
+PASSES, PIECES = 2, 32
 #: Word occurrences that one bucket counts, on average.
 WORDS_TOGETHER = 4_000_000
 #: Ids are below this; the last one, which no text contains, begins and ends each text.
@@ -93,6 +97,40 @@ def count_corpus(docs: DataFrame, common: np.ndarray, tokenizer_file: str) -> Co
     return Counts(common, total[:size], of_ids, int(total[-2]), int(total[-1]))
 
 
+def fit_attention(docs: DataFrame, of_ids: np.ndarray, tokenizer_file: str) -> attention.Model:
+    """The attention model, trained where the training documents are.
+
+    A number of the model moves by the mean of its moves in all tasks, weighted by the squared
+    slopes that it met there, so an id that few tasks have seen learns as much from them.
+    """
+    model = attention.untrained(of_ids)
+    texts = docs.filter("not held_out").select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    flat = lambda parts: np.concatenate([x.ravel() for x in parts])
+
+    def averaged(table: pa.Table) -> pa.Table:
+        moved, weight = (sum(np.frombuffer(x, np.float32).astype(np.float64) for x in table.column(c).to_pylist()) for c in ("moved", "weight"))
+        return pa.table({"piece": table.column("piece")[:1], "moved": pa.array([(moved / np.maximum(weight, 1e-30)).astype(np.float32).tobytes()], pa.binary())})
+
+    for _ in range(PASSES):
+
+        def learned(batches: Iterator[pa.RecordBatch], model: attention.Model = model) -> Iterator[pa.RecordBatch]:
+            learner = attention.Learner(model)
+            for batch in batches:
+                for few in slices(batch, "text", 1 << 20):
+                    learner.learn(*subwords(few.column("text"), tokenizer_file))
+            weight = flat(learner.squares)
+            moved = (flat(learner.model[:3]) - flat(model[:3])) * weight
+            for i, (a, b) in enumerate(zip(np.array_split(moved, PIECES), np.array_split(weight, PIECES))):
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([a.tobytes()], pa.binary()), pa.array([b.tobytes()], pa.binary())], ["piece", "moved", "weight"])
+
+        rows = texts.mapInArrow(learned, "piece long, moved binary, weight binary").groupBy("piece").applyInArrow(averaged, "piece long, moved binary").collect()
+        if rows:
+            moved = np.concatenate([np.frombuffer(r.moved, np.float32) for r in sorted(rows, key=lambda r: r.piece)])
+            cuts = np.cumsum([x.size for x in model[:3]])[:-1]
+            model = attention.Model(*[x + y.reshape(x.shape) for x, y in zip(model[:3], np.split(moved, cuts))], model.tree)
+    return model
+
+
 def rare_words(docs: DataFrame, counts: Counts) -> DataFrame:
     """``row_key, logs, n_known, n_distinct``: a part of each document's sum for each bucket of words.
 
@@ -150,7 +188,7 @@ def score_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     sample = pa.array([r[0] for r in picked], pa.string())
     found, often = np.unique(hash_words(sample, lower=True).hashes, return_counts=True)
     counts = count_corpus(docs, np.sort(found[np.argsort(-often, kind="stable")][:COMMON]), tokenizer_file)
-    model = attention.train(counts.of_ids, *subwords(sample, tokenizer_file))
+    model = fit_attention(docs, counts.of_ids, tokenizer_file)
 
     rare = stored(rare_words(docs, counts), "rare-words")
     distinct = rare.agg(F.coalesce(F.sum("n_distinct"), F.lit(0))).first()[0] + np.count_nonzero(counts.of_common) + (counts.documents > 0)
