@@ -219,9 +219,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, but of near copies only the one with the least id."""
+    """The documents, with all their columns, but of near copies only the one with the least id.
+
+    Documents without an id can't be told apart, so all of them are kept.
+    """
     first = near_copies(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, docs["doc_id"] == first["kept_id"], "left_semi")
+    return docs.join(first, docs["doc_id"] == first["kept_id"], "left_semi").union(docs.filter(docs["doc_id"].isNull()))
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
