@@ -20,6 +20,7 @@ empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,30 +47,47 @@ class TwoTokenizers:
     what follows, so the ids of the pieces in between are remembered.
     """
 
+    #: How the byte-level BPE parts a text before it joins bytes.
+    words = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    blank = re.compile(r"^\s|\s\s|\s$")
+
     def __init__(self, byte_file: str, piece_file: str):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
 
         self.one = encoder(byte_file, "<i4")
-        self.two = SentencePieceProcessor(model_file=piece_file)
         printed = {chr(code): byte for byte, code in UNPRINTABLE.items()}
-        names = {i: name for name, i in self.one.tokenizer.get_vocab(with_added_tokens=False).items()}
-        self.bytes_a = [bytes(printed.get(c, ord(c) & 255) for c in names.get(i, "")) for i in range(max(names) + 1)]
-        size = self.two.get_piece_size()
+        names = self.one.tokenizer.get_vocab(with_added_tokens=False)
+        special = self.one.tokenizer.get_added_tokens_decoder()
+        ranks = {bytes(printed.get(c, ord(c) & 255) for c in name): i for name, i in names.items() if i not in special}
+        self.fast = tiktoken.Encoding("ranks", pat_str=self.words, mergeable_ranks=ranks, special_tokens={})  # ids are in the order of merges
+        self.two = SentencePieceProcessor(model_file=piece_file)
+        by_id = {i: token for token, i in ranks.items()}
+        self.bytes_a = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
         self.bytes_b = [
             bytes([int(name[3:5], 16)]) if self.two.is_byte(i) else name.replace("▁", " ").encode()
-            for i, name in enumerate(self.two.id_to_piece(list(range(size))))
+            for i, name in enumerate(self.two.id_to_piece(list(range(self.two.get_piece_size()))))
         ]
         self.lengths = [np.array([len(x) for x in side], np.int64) for side in (self.bytes_a, self.bytes_b)]
         #: How ids are written in a list of groups: with a comma after them, or with what ends their side of a group.
         self.written = [f"{i}{mark}" for side, last in ((self.bytes_a, "|"), (self.bytes_b, ";")) for i in range(len(side)) for mark in (",", last)]
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def ids_a(self, pieces: list[str]) -> list[bytes]:
+        """The ids of side A for pieces that each follow a space."""
+        usual = [x for x in pieces if not self.blank.search(x)]
+        others = iter(self.one.plain([" " + x for x in pieces if self.blank.search(x)]))  # runs of white space overflow the faster encoder
+        ids = np.array(self.fast.encode_ordinary("".join([" " + x for x in usual])), "<i4")
+        ends = np.cumsum([1 + len(x.encode()) for x in usual])
+        cuts = np.searchsorted(np.cumsum(self.lengths[0][ids]), ends) + 1
+        found = iter([ids[at:to].tobytes() for at, to in zip([0, *cuts], cuts)])
+        return [next(others if self.blank.search(x) else found) for x in pieces]
 
     def both(self, pieces: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """The ids of each piece; None where they don't give back its bytes."""
+        """The ids of pieces that each follow a space; None where side B doesn't give back their bytes."""
         found = []
-        for piece, a, b in zip(pieces, self.one.plain([" " + x for x in pieces]), self.two.encode(pieces, num_threads=1)):
-            whole = (" " + piece).encode()
-            same = b"".join([self.bytes_a[i] for i in np.frombuffer(a, "<i4")]) == whole == b"".join([self.bytes_b[i] for i in b])
+        for piece, a, b in zip(pieces, self.ids_a(pieces), self.two.encode(pieces, num_threads=1)):
+            same = b"".join([self.bytes_b[i] for i in b]) == (" " + piece).encode()
             found.append((a, np.array(b, "<i4").tobytes()) if same else None)
         return found
 

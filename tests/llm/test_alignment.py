@@ -12,14 +12,16 @@ from orderlens.llm.token_files import UNPRINTABLE
 
 TEXTS = [
     "Thorti enantion blewh was ouenon.\nThing is, in 2024: 12,500 things!", "thing is in", None, "", " lead and  double  spaces ", "\n \t\n",
-    "é ü 漢字 🙂 ﬁ　x", "a▁b", "names <|endoftext|> </s> <0x0A> <unk>", "word", "word", "x" * 3000, "Donaudampfschifffahrt " * 400, "a\xa0b c\r\nd 's it's",
+    "é ü 漢字 🙂 ﬁ　x", "a▁b", "names <|endoftext|> </s> <0x0A> <unk>", "word", "word", "x" * 3000, "a" + "\n" * 100000 + "x", " " * 100000 + "a", "Donaudampfschifffahrt " * 400, "a\xa0b c\r\nd 's it's",
 ]
 
 
+FOLDER = os.environ["TOKENIZER_DIR"]
+
+
 @pytest.fixture(scope="module")
 def files():
-    folder = os.environ["TOKENIZER_DIR"]
-    return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
 
 
 def plain_groups(text, byte_tokenizer, pieces):
