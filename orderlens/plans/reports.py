@@ -28,7 +28,7 @@ WITH c AS (
   FROM {customers} WHERE mobile_number IS NOT NULL
   GROUP BY customer_name, mobile_number
 ), h AS (
-  SELECT mobile_number, COUNT(order_id) AS n_orders
+  SELECT mobile_number, COUNT(*) AS n_orders
   FROM {headers} WHERE mobile_number IS NOT NULL
   GROUP BY mobile_number
 )
@@ -39,7 +39,7 @@ WHERE c.n_rows * h.n_orders > :min_orders_less_one
 
 MONTHLY_TRENDS_STATEMENT = """
 SELECT date_format(order_date_time, 'yyyy-MM') AS order_month,
-       COUNT(order_id) AS total_orders,
+       COUNT(*) AS total_orders,
        CAST(SUM(total_amount) AS DECIMAL(28,2)) AS total_revenue
 FROM {headers}
 GROUP BY order_month

@@ -243,10 +243,9 @@ class _Stopped(Exception):
     pass
 
 
-# A merge writes: its documents, "begun", quarantine, headers, items, "done".
-@pytest.mark.parametrize("stop", [("xml_feed", "quarantined_documents"), ("header_table", "add"),
-                                  ("normalize", "order_items"), ("_log", "begun"), ("_log", "done")])
-def test_merge_stopped_midway_is_finished_by_the_next(spark, monkeypatch, stop):
+@pytest.mark.parametrize("stop", [("xml_feed", "quarantined_documents"), ("header_table", "new_headers"),
+                                  ("normalize", "order_items"), ("releases", "publish")])
+def test_merge_stopped_midway_is_repeated_by_the_next(spark, monkeypatch, stop):
     wh = _fresh()
     order = "<orders><order><order_id>{0}</order_id><sku_id>S</sku_id><sku_count>1</sku_count></order></orders>"
     # Made-up documents, one order each.
@@ -257,12 +256,8 @@ def test_merge_stopped_midway_is_finished_by_the_next(spark, monkeypatch, stop):
     def fail(*args, **kwargs):
         raise _Stopped
 
-    log = maintenance._log
     with monkeypatch.context() as patch:
-        if stop[0] == "_log":
-            patch.setattr(maintenance, "_log", lambda *a: fail() if a[-1] == stop[1] else log(*a))
-        else:
-            patch.setattr(getattr(maintenance, stop[0]), stop[1], fail)
+        patch.setattr(getattr(maintenance, stop[0]), stop[1], fail)
         with pytest.raises(_Stopped):
             maintenance.merge_order_documents(docs.where("file_path = '1.xml'"), wh)
     applied = maintenance.merge_order_documents(docs.where("file_path > '0.xml'"), wh)
