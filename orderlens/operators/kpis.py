@@ -463,3 +463,44 @@ SELECT COALESCE(s.kpi, f.kpi) AS kpi, COALESCE(s.measure, f.measure) AS measure,
        CAST(COALESCE(f.v, 0) - COALESCE(s.v, 0) AS DECIMAL(28,2)) AS difference
 FROM s FULL OUTER JOIN f
   ON s.kpi = f.kpi AND s.measure = f.measure AND s.key IS NOT DISTINCT FROM f.key"""
+
+
+# ---------------------------------------------------------------- text compared by collation
+
+
+def kpis_by_collation(
+    headers: DataFrame,
+    customer_rows: DataFrame,
+    as_of: str | dt.datetime = DEFAULT_AS_OF,
+    days: int = 30,
+    k: int = 10,
+    collation: str = "UNICODE_CI_AI",
+) -> DataFrame:
+    """``kpi, label, mobile_number, orders, amount``: KPIs per name and region as a collation groups text.
+
+    By default neither case nor accents matter. ``label`` is the least spelling of a
+    group, by code point. Semantics are those of the inner join; both sides are reduced per mobile before it.
+    """
+    recent = F.col("order_date_time") >= cutoff_literal(as_of, days)
+    sales = headers.where(F.col("mobile_number").isNotNull()).groupBy("mobile_number").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_amount"),
+        F.count_if(recent).alias("_recent_orders"), F.sum(F.when(recent, F.col("total_amount"))).alias("_recent"),
+    )
+    pairs = _mobile_join(_customer_counts(customer_rows, "customer_name", "region", "mobile_number"), sales, null_safe=False)
+
+    def report(kpi: str, rows: DataFrame, text: str, mobile: list[str], orders: Column | None, amount: Column | None) -> DataFrame:
+        grouped = rows.groupBy(F.collate(text, collation).alias("_key"), *mobile).agg(
+            F.min(text).alias("label"),
+            (F.sum(orders) if orders is not None else F.lit(None)).cast("bigint").alias("orders"),
+            _money(F.sum(amount) if amount is not None else F.lit(None)).alias("amount"),
+        )
+        number = F.col("mobile_number") if mobile else F.lit(None).cast("bigint").alias("mobile_number")
+        return grouped.select(F.lit(kpi).alias("kpi"), "label", number, "orders", "amount")
+
+    rows = F.col("_rows")
+    spenders = report("top_spenders", pairs.where("_recent_orders > 0"), "customer_name", [], None, rows * F.col("_recent"))
+    return (
+        report("repeat_customers", pairs, "customer_name", ["mobile_number"], rows * F.col("_orders"), None).where("orders > 1")
+        .union(report("regional_revenue", pairs, "region", [], None, rows * F.col("_amount")))
+        .union(spenders.orderBy(F.desc_nulls_last("amount"), F.asc_nulls_first("label")).limit(k))
+    )

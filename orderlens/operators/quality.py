@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import kpis
-from orderlens.operators.joins import split_skew_membership
+from orderlens.operators.joins import split_skew_join, split_skew_membership
 from orderlens.schemas import CUSTOMER_COLUMNS, MONEY_SUM, ORDER_LINE_COLUMNS
 
 
@@ -263,3 +263,27 @@ ORDER_SIZE_STATS_SQL = """
 SELECT order_id, COUNT(*) AS line_count, COUNT(DISTINCT sku_id) AS distinct_skus,
        CAST(SUM(sku_count) AS BIGINT) AS total_quantity
 FROM order_lines GROUP BY order_id"""
+
+
+def reconnected_orders(headers: DataFrame, customer_rows: DataFrame, country_code: int = 91, hot_keys: list | None = None) -> DataFrame:
+    """Unmatched headers with each customer whose mobile differs only by the country code.
+
+    A mobile of twelve digits that begins with ``country_code`` stands for its last ten digits.
+    """
+    whole, code = F.col("mobile_number"), country_code * 10**10
+    plain = F.when((whole >= code) & (whole < code + 10**10), whole - code).otherwise(whole).alias("_plain")
+    unmatched = unmatched_orders(headers, customer_rows, hot_keys).where(whole.isNotNull())
+    holders = customer_rows.where(whole.isNotNull()).select(plain, "customer_id").distinct()
+    return split_skew_join(unmatched.select("*", plain), holders, "_plain").drop("_plain")
+
+
+RECONNECTED_ORDERS_SQL = f"""WITH {kpis.HEADERS_CTE},
+c AS (
+  SELECT DISTINCT customer_id, mobile_number,
+         CASE WHEN mobile_number BETWEEN 910000000000 AND 919999999999 THEN mobile_number - 910000000000 ELSE mobile_number END AS plain
+  FROM customer_records WHERE mobile_number IS NOT NULL
+)
+SELECT DISTINCT h.*, c.customer_id
+FROM headers h JOIN c ON c.plain = CASE WHEN h.mobile_number BETWEEN 910000000000 AND 919999999999
+                                        THEN h.mobile_number - 910000000000 ELSE h.mobile_number END
+WHERE NOT EXISTS (SELECT 1 FROM customer_records r WHERE r.mobile_number = h.mobile_number)"""

@@ -478,7 +478,7 @@ def regional_revenue_at_order_time(spark: SparkSession, base_dir: str) -> DataFr
     versions = cut_lineage(
         customer_ops.version_intervals(customer_ops.latest_per_moment(changes, records))
     )
-    return analytics.regional_revenue_at_order_time(headers, versions, _hot_mobiles(spark, base_dir))
+    return analytics.regional_revenue_at_order_time(headers, versions)
 
 
 def apply_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -490,3 +490,30 @@ def apply_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintenance.regions_before_and_after(
         tables.customer_csv_files(spark, base_dir), tables.order_feed_files(spark, base_dir), warehouse
     )
+
+
+def top_spenders_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who had spent most in the 30 days up to each day of the order history."""
+    return analytics.top_spenders_by_day(_headers(spark, base_dir), _customers(spark, base_dir))
+
+
+def kpi_report_by_collation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPIs per customer name and region, without regard to case or accents."""
+    return kpis.kpis_by_collation(_headers(spark, base_dir), _customers(spark, base_dir))
+
+
+def reconnect_unmatched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of orders that match nobody only because of a country code."""
+    return quality.reconnected_orders(
+        _headers(spark, base_dir), _customers(spark, base_dir), hot_keys=_hot_mobiles(spark, base_dir)
+    )
+
+
+def order_feed_schema_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Types of the elements of delivered orders, and when each was first and last delivered."""
+    return xml_feed.element_types(tables.order_feed_files(spark, base_dir))
+
+
+def scan_xml_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All orders of the delivered documents, one column per child element, with types inferred from their texts."""
+    return xml_feed.read_orders_inferred(tables.order_feed_files(spark, base_dir))
