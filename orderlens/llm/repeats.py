@@ -11,13 +11,14 @@ window. One small table then holds the first document of each such window. So
 the most frequent windows, which would all meet in a few tasks, are never shuffled.
 
 The other windows are too many for any automaton that could be sent around: the
-reference for them is the whole corpus. Their hashes go to buckets, a bucket
-finds the first document of each, and answers every document with one bit a
-window, in the order in which it sent them.
+reference for them is the whole corpus. Their hashes go to buckets, chosen by the
+least of the short word sequences in a window, so that neighbouring windows mostly travel together. A bucket
+finds the first document of each window and answers with one row for each stretch of
+windows that an earlier document has, however many buckets there are.
 
 Defined results: a null or blank text has no words, and the digest of its kept words is that of
-an empty text; rows with equal ids count as one document, whose own repeats stay; rows with a null
-id come before all others; an empty table gives an empty result.
+an empty text; rows with equal ids count as one document, whose own repeats stay, also if their texts differ;
+rows with a null id come before all others; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import documents
-from orderlens.llm.words import Words, hash_words, runs, slices
+from orderlens.llm.words import Words, hash_words, mix, runs, slices
 
 WINDOW = 13
 #: Reference text is looked for in so many documents, of at most so many bytes each,
@@ -39,6 +40,8 @@ SAMPLE_ROWS, SAMPLE_BYTES = 8000, 100_000
 COMMON_SHARE, COMMON_LEAST = 0.002, 8
 #: Words of reference text at most; the most frequent windows come first.
 REFERENCE_WORDS = 50_000
+#: Words of the sequences that choose a window's bucket.
+SHORT = 3
 #: Windows that one bucket compares, on average.
 WINDOWS_TOGETHER = 1_000_000
 NO_ID = -(2**63)
@@ -157,16 +160,22 @@ class Reference:
         return np.array(starts, np.int64), np.array(states, np.int64)
 
 
-def split_windows(hashes: np.ndarray, reference: Reference, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of a document: reference windows as ``starts, states``; other windows as ``starts, keys, bucket`` in bucket order."""
-    starts, states = reference.windows(hashes)
-    keys = runs(hashes, WINDOW)
-    other = np.ones(len(keys), bool)
-    other[starts] = False
-    others = np.flatnonzero(other)
-    bucket = ((keys[others] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    order = np.argsort(bucket, kind="stable")
-    return starts, states, others[order], keys[others[order]], bucket[order].astype(np.int64)
+def bucket_of_windows(hashes: np.ndarray, n: int, buckets: int) -> np.ndarray:
+    """The bucket of each of the ``n`` windows of a document."""
+    short = runs(hashes, SHORT)
+    least = short[:n].copy()
+    for i in range(1, WINDOW - SHORT + 1):
+        np.minimum(least, short[i : i + n], out=least)
+    return (((mix(least) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+
+
+def by_byte(numbers: np.ndarray) -> bytes:
+    """First bytes first, then second bytes, and so on: numbers of similar size compress well in this order."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def each_text(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray, Words, int]]:
@@ -195,44 +204,60 @@ def first_holders(docs: DataFrame, reference: Reference) -> dict[int, int]:
 
 
 def later_windows(docs: DataFrame, reference: Reference, buckets: int) -> DataFrame:
-    """``doc_id, bucket, bits``: which of the windows a document has in a bucket an earlier document has too."""
+    """``doc_id, start, n, total``: stretches of ``n`` windows that an earlier document has too, and the sum of their keys.
+
+    Windows of the reference are left out. Documents travel in slices, one row for each slice and bucket.
+    """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for few in slices(batch, "text", 16 << 20):
-                ids, found = [], []
+                found = []
                 for doc_id, hashes, _, _ in each_text(few):
-                    _, _, _, keys, bucket = split_windows(hashes, reference, buckets)
-                    ids.append(doc_id)
-                    found.append((keys, bucket))
-                keys, bucket = np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
-                owner = np.repeat(np.arange(len(ids)), [len(x[0]) for x in found])
-                order = np.argsort(bucket, kind="stable")
-                keys, bucket, owner = keys[order], bucket[order], owner[order]
+                    keys = runs(hashes, WINDOW)
+                    other = np.ones(len(keys), bool)
+                    other[reference.windows(hashes)[0]] = False
+                    if other.any():
+                        at = np.flatnonzero(other)
+                        found.append((keys[at], bucket_of_windows(hashes, len(keys), buckets)[at], at, np.full(len(at), doc_id)))
+                if not found:
+                    continue
+                keys, bucket, at, ids = (np.concatenate(x) for x in zip(*found))
+                starts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1) | (np.diff(ids, prepend=ids[0]) != 0))
+                counts = np.diff(starts, append=len(keys)).astype(np.int32)
+                order, stretches = np.argsort(bucket, kind="stable"), np.argsort(bucket[starts], kind="stable")
+                keys, bucket, starts, counts = keys[order], bucket[order], starts[stretches], counts[stretches]
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-                rows, ids = [], np.array(ids, np.int64)
-                for a, b in zip(cuts, [*cuts[1:], len(keys)]):
-                    of = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
-                    rows.append((int(bucket[a]), keys[a:b].tobytes(), ids[owner[a:b][of]].tobytes(), np.diff(of, append=b - a).astype(np.int32).tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "window_keys", "ids", "counts"])
+                ends = np.searchsorted(np.cumsum(counts), np.append(cuts, len(keys)))  # stretches before each bucket
+                ends[1:] += 1
+                rows = [
+                    (int(bucket[a]), keys[a:b].tobytes(), by_byte(ids[starts[i:j]]), by_byte(at[starts[i:j]].astype(np.int32)), by_byte(counts[i:j]))
+                    for a, b, i, j in zip(cuts, [*cuts[1:], len(keys)], ends, ends[1:])
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))], ["bucket", "window_keys", "ids", "starts", "counts"])
 
     def answered(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        keys, ids, counts = joined("window_keys", np.uint64), joined("ids", np.int64), joined("counts", np.int32)
+        keys = np.frombuffer(b"".join(table.column("window_keys").to_pylist()), np.uint64)
+        ids, starts, counts = (
+            np.concatenate([from_bytes(x, kind) for x in table.column(name).to_pylist()]) for name, kind in (("ids", np.int64), ("starts", np.int32), ("counts", np.int32))
+        )
         owner = np.repeat(ids, counts)
         order = np.argsort(keys, kind="stable")
         cuts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order][:1]))
         first = np.repeat(np.minimum.reduceat(owner[order], cuts), np.diff(cuts, append=len(keys)))
         later = np.empty(len(keys), bool)
         later[order] = first < owner[order]
-        ends = np.cumsum(counts)
-        some = np.flatnonzero(np.add.reduceat(later, ends - counts))
-        bits = [np.packbits(later[ends[i] - counts[i] : ends[i]]).tobytes() for i in some]
-        return pa.table({"doc_id": ids[some], "bucket": np.full(len(some), table.column("bucket")[0].as_py()), "bits": pa.array(bits, pa.binary())})
+        stretch = np.repeat(np.arange(len(ids)), counts)
+        begins = later & ((np.diff(stretch, prepend=-1) != 0) | ~np.insert(later[:-1], 0, False))
+        ends = later & ((np.diff(stretch, append=len(ids)) != 0) | ~np.append(later[1:], False))
+        begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        sums = np.cumsum(np.append(np.uint64(0), keys))
+        of = stretch[begins]
+        place = starts[of] + begins - (np.cumsum(counts) - counts)[of]
+        return pa.table({"doc_id": ids[of], "start": place.astype(np.int64), "n": ends - begins, "total": (sums[ends] - sums[begins]).view(np.int64)})
 
-    rows = docs.mapInArrow(sent, "bucket long, window_keys binary, ids binary, counts binary")
-    return rows.groupBy("bucket").applyInArrow(answered, "doc_id long, bucket long, bits binary")
+    rows = docs.mapInArrow(sent, "bucket long, window_keys binary, ids binary, starts binary, counts binary")
+    return rows.groupBy("bucket").applyInArrow(answered, "doc_id long, start long, n long, total long")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -242,7 +267,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     holders = first_holders(docs, reference)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = size // (6 * WINDOWS_TOGETHER) + 1
-    answers = later_windows(docs, reference, buckets).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("bucket", "bits")).alias("answers"))
+    answers = later_windows(docs, reference, buckets).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "n", "total")).alias("answers"))
     asked = docs.join(answers, F.coalesce("doc_id", F.lit(NO_ID)) == F.col("of"), "left").select("doc_id", "text", "answers")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,12 +275,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for few in slices(batch, "text"):
                 rows = []
                 for (doc_id, hashes, words, base), answers in zip(each_text(few), few.column("answers").to_pylist()):
-                    starts, states, others, _, bucket = split_windows(hashes, reference, buckets)
+                    starts, states = reference.windows(hashes)
                     gone = [s for s, state in zip(starts.tolist(), states.tolist()) if holders[state] < doc_id]
+                    sums = np.cumsum(np.append(np.uint64(0), runs(hashes, WINDOW))) if answers else None
                     for answer in answers or ():
-                        own = others[np.searchsorted(bucket, answer["bucket"]) : np.searchsorted(bucket, answer["bucket"], side="right")]
-                        bits = np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=len(own))
-                        gone += own[bits.view(bool)].tolist()
+                        start, end = answer["start"], answer["start"] + answer["n"]
+                        if end < len(sums) and int((sums[end] - sums[start]).view(np.int64)) == answer["total"]:  # else it is for another text with this id
+                            gone += range(start, end)
                     cover = np.zeros(len(hashes) + 1, np.int64)
                     if gone:
                         np.add.at(cover, gone, 1)
