@@ -211,7 +211,7 @@ def later_windows(docs: DataFrame, reference: Reference, buckets: int) -> DataFr
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for few in slices(batch, "text", 16 << 20):
+            for few in slices(batch, "text", 8 << 20):
                 found = []
                 for doc_id, hashes, _, _ in each_text(few):
                     keys = runs(hashes, WINDOW)
@@ -219,19 +219,20 @@ def later_windows(docs: DataFrame, reference: Reference, buckets: int) -> DataFr
                     other[reference.windows(hashes)[0]] = False
                     if other.any():
                         at = np.flatnonzero(other)
-                        found.append((keys[at], bucket_of_windows(hashes, len(keys), buckets)[at], at, np.full(len(at), doc_id)))
+                        bucket = bucket_of_windows(hashes, len(keys), buckets)[at]
+                        new = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
+                        found.append((keys[at], bucket.astype(np.int32), np.full(len(new), doc_id), at[new].astype(np.int32), np.diff(new, append=len(at)).astype(np.int32), bucket[new]))
                 if not found:
                     continue
-                keys, bucket, at, ids = (np.concatenate(x) for x in zip(*found))
-                starts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1) | (np.diff(ids, prepend=ids[0]) != 0))
-                counts = np.diff(starts, append=len(keys)).astype(np.int32)
-                order, stretches = np.argsort(bucket, kind="stable"), np.argsort(bucket[starts], kind="stable")
-                keys, bucket, starts, counts = keys[order], bucket[order], starts[stretches], counts[stretches]
+                keys, bucket, ids, starts, counts, of_stretch = (np.concatenate(x) for x in zip(*found))
+                del found
+                order, stretches = np.argsort(bucket, kind="stable"), np.argsort(of_stretch, kind="stable")
+                keys, bucket, ids, starts, counts = keys[order], bucket[order], ids[stretches], starts[stretches], counts[stretches]
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
                 ends = np.searchsorted(np.cumsum(counts), np.append(cuts, len(keys)))  # stretches before each bucket
                 ends[1:] += 1
                 rows = [
-                    (int(bucket[a]), keys[a:b].tobytes(), by_byte(ids[starts[i:j]]), by_byte(at[starts[i:j]].astype(np.int32)), by_byte(counts[i:j]))
+                    (int(bucket[a]), keys[a:b].tobytes(), by_byte(ids[i:j]), by_byte(starts[i:j]), by_byte(counts[i:j]))
                     for a, b, i, j in zip(cuts, [*cuts[1:], len(keys)], ends, ends[1:])
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))], ["bucket", "window_keys", "ids", "starts", "counts"])
