@@ -85,5 +85,5 @@ def test_schemas_of_documents_are_merged(spark):
     }
     read = xml_feed.read_orders_inferred(table)
     assert dict(read.dtypes) == {"at": "string", "gone": "string", "id": "string", "n": "decimal(36,18)", "new": "string"}
-    assert sorted((r.id, r.n and float(r.n), r.new) for r in read.collect()) == [(" 4", None, None), ("1", 5.0, None), ("2", -7.0, None), ("3", 1.5, "x")]
+    assert sorted((r.id, r.n and float(r.n), r.new) for r in read.collect()) == [(" 4", None, None), ("1", 5.0, None), ("2", -7.0, None), ("3", 1.5, "x"), ("x", None, None)]
     assert xml_feed.element_types(table.where(F.lit(False))).count() == 0
