@@ -1,4 +1,4 @@
-"""Table profiling returned as tables: shape, null counts, column profile, preview, sample.
+"""Table profiling returned as tables: shape, null counts, column profile, preview, sample, drift of deliveries.
 
 Each profile scans a table once: all per-column counts of a table are
 computed in one aggregation, then turned into rows with literals taken from
@@ -7,9 +7,13 @@ the schema.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.schemas import MONEY_SUM
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -107,6 +111,62 @@ def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.lit(seed), *df.columns, "_copy"), *df.columns).limit(n).select(*df.columns)
 
 
+#: Values that stand for a day's deliveries, evenly spread over their ranks.
+PROFILE_POINTS = 100
+PROFILED_COLUMNS = ["sku_count", "total_amount"]
+
+
+def delivery_profiles(lines: DataFrame) -> DataFrame:
+    """``received_date, column_name, non_nulls, nulls, median, points``: each UTC day's received values in a small summary.
+
+    The values are summarized by mergeable sketches, so a day of any size is one row a column.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    ranks = F.array(*[F.lit((i + 0.5) / PROFILE_POINTS) for i in range(PROFILE_POINTS)])
+    measures = []
+    for name in PROFILED_COLUMNS:
+        value = F.col(name).cast(MONEY_SUM)
+        measures.append(F.struct(
+            F.lit(name).alias("column_name"), F.count(name).alias("non_nulls"), F.count_if(F.col(name).isNull()).alias("nulls"),
+            F.percentile_approx(value, 0.5, 10_000).alias("median"), F.percentile_approx(value.cast("double"), ranks, 10_000).alias("points"),
+        ))
+    return lines.groupBy(day.alias("received_date")).agg(F.array(*measures).alias("_measures")).select("received_date", F.inline("_measures"))
+
+
+def delivery_drift(profiles: DataFrame, days: int = 30) -> DataFrame:
+    """How far each day's values lie from those of the ``days`` before, from stored ``delivery_profiles`` alone.
+
+    ``shift`` is the largest difference between the shares of values at or below any number; it is null
+    where either side has no values, and exact to about 1 / ``PROFILE_POINTS``.
+    """
+    before = profiles.where("non_nulls > 0").select(
+        F.col("column_name").alias("_column"), F.col("non_nulls").alias("_n"), F.col("points").alias("_points"),
+        F.explode(F.sequence(F.date_add("received_date", 1), F.date_add("received_date", days))).alias("_day"),
+    )
+    earlier = before.groupBy("_column", "_day").agg(F.collect_list(F.struct("_n", "_points")).alias("earlier"))  # at most ``days`` summaries
+
+    @F.pandas_udf("double")
+    def shift(points: pd.Series, earlier: pd.Series) -> pd.Series:
+        found = []
+        for own, others in zip(points, earlier):
+            if own is None or others is None or not len(own) or not len(others):
+                found.append(None)
+                continue
+            values = np.concatenate([x["_points"] for x in others])
+            weights = np.concatenate([np.full(len(x["_points"]), x["_n"] / len(x["_points"])) for x in others])
+            order = np.argsort(values, kind="stable")
+            values, below = values[order], np.append(0, np.cumsum(weights[order]) / weights.sum())
+            own = np.sort(own)
+            at = np.union1d(own, values)
+            found.append(float(np.abs(np.searchsorted(own, at, "right") / len(own) - below[np.searchsorted(values, at, "right")]).max()))
+        return pd.Series(found, dtype="float64")
+
+    same = (F.col("column_name") == F.col("_column")) & (F.col("received_date") == F.col("_day"))
+    return profiles.join(earlier, same, "left").select(
+        "received_date", "column_name", "non_nulls", "nulls", F.col("median").cast(MONEY_SUM).alias("median"), shift("points", "earlier").alias("shift")
+    )
+
+
 TABLE_SHAPE_SQL = """
 SELECT 'customer_records' AS table_name, COUNT(*) AS n_rows, 6 AS n_columns, COUNT(*) * 6 AS n_cells FROM customer_records
 UNION ALL SELECT 'order_lines', COUNT(*), 8, COUNT(*) * 8 FROM order_lines

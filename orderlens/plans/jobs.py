@@ -517,3 +517,13 @@ def order_feed_schema_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_xml_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     """All orders of the delivered documents, one column per child element, with types inferred from their texts."""
     return xml_feed.read_orders_inferred(tables.order_feed_files(spark, base_dir))
+
+
+def delivery_drift(spark: SparkSession, base_dir: str, profiles: str | None = None) -> DataFrame:
+    """Each day's received values and how far they shifted against the thirty days before.
+
+    The days' profiles are stored in ``profiles`` or a new folder, so that later deliveries can be compared with them.
+    """
+    folder = profiles or fresh_dir(spark, "delivery-profiles")
+    profiling.delivery_profiles(tables.order_lines(spark, base_dir)).write.parquet(folder)
+    return profiling.delivery_drift(spark.read.parquet(folder))

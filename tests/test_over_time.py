@@ -8,7 +8,7 @@ from decimal import Decimal
 from compare import assert_same
 from pyspark.sql import functions as F
 
-from orderlens.operators import analytics, kpis, quality
+from orderlens.operators import analytics, kpis, profiling, quality
 from orderlens.plans import jobs
 from orderlens.schemas import CUSTOMER, ORDER_LINE
 from orderlens.sources import xml_feed
@@ -87,3 +87,26 @@ def test_schemas_of_documents_are_merged(spark):
     assert dict(read.dtypes) == {"at": "string", "gone": "string", "id": "string", "n": "decimal(36,18)", "new": "string"}
     assert sorted((r.id, r.n and float(r.n), r.new) for r in read.collect()) == [(" 4", None, None), ("1", 5.0, None), ("2", -7.0, None), ("3", 1.5, "x"), ("x", None, None)]
     assert xml_feed.element_types(table.where(F.lit(False))).count() == 0
+
+
+def test_drift_is_close_to_the_exact_shift(spark):
+    chance = random.Random(9)
+    lines = []
+    for day in [*range(12), 60]:
+        for i in range(chance.choice([1, 40, 300])):
+            amount = None if day == 3 else Decimal(chance.randrange(1, 90_000)) / 100 + (500 if day == 8 else 0)
+            lines.append((day, chance.choice([None, 1, 1, 1, 2, 3, -1]), amount))
+    utc = START.replace(tzinfo=dt.timezone.utc)
+    table = spark.createDataFrame([(utc + dt.timedelta(days=d, hours=23), n, a) for d, n, a in lines], "received_at timestamp, sku_count bigint, total_amount decimal(18,2)")
+    got = profiling.delivery_drift(profiling.delivery_profiles(table.repartition(5)).cache()).collect()
+    assert len(got) == 2 * len({d for d, *_ in lines})
+    for r in got:
+        day, column = (r.received_date - START.date()).days, 1 if r.column_name == "sku_count" else 2
+        own = [x[column] for x in lines if x[0] == day]
+        values, before = [v for v in own if v is not None], [x[column] for x in lines if day - 30 <= x[0] < day and x[column] is not None]
+        assert (r.non_nulls, r.nulls) == (len(values), len(own) - len(values))
+        if values:
+            assert r.median in values and max(sum(v < r.median for v in values), sum(v > r.median for v in values)) <= 0.51 * len(values)
+        share = lambda side, x: sum(v <= x for v in side) / len(side)
+        want = max(abs(share(values, x) - share(before, x)) for x in {*values, *before}) if values and before else None
+        assert (r["shift"] is None) == (want is None) and abs((r["shift"] or 0) - (want or 0)) <= 0.02
