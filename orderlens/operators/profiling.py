@@ -7,9 +7,12 @@ the schema.
 
 from __future__ import annotations
 
+import random
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.schemas import MONEY_SUM
@@ -99,16 +102,55 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_first(F.col(f"`{c}`")) for c in df.columns]).limit(n)
 
 
+#: Rows are counted by this many more bits of their draw at a time, until at most so many are left to choose from.
+DRAW_BITS, FEW_ROWS = 16, 100_000
+
+
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` rows drawn uniformly without replacement, fixed by ``seed``.
 
-    Each row is ranked by a hash of the seed, its values and, among exact copies,
-    its number. So copies are distinct candidates, and the draw depends neither on
-    where the table lies nor on how it is partitioned.
+    All rows have a place in the order of a hash of their values, and ``n`` places are drawn. Counts by the
+    first bits of the hash tell which few rows the places fall among, so tasks send counts, and
+    only those rows are shuffled. Exact copies have places of their own, and the draw depends neither on
+    where the table lies nor on how it is partitioned. Meant for small ``n``.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
-    return rows.orderBy(F.xxhash64(F.lit(seed), *df.columns, "_copy"), *df.columns).limit(n).select(*df.columns)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    rows = df.select(F.struct(*columns).alias("row"), F.xxhash64(F.lit(seed), *columns).alias("draw"))
+    groups, bits = {0: None}, 0
+    while bits < 64:
+        bits += DRAW_BITS
+        group = F.shiftrightunsigned("draw", 64 - bits)
+        near = rows if bits == DRAW_BITS else rows.where(F.shiftrightunsigned("draw", 64 - bits + DRAW_BITS).isin(list(groups)))
+        counts = sorted(tuple(r) for r in near.groupBy(group.alias("group")).count().collect())
+        if bits == DRAW_BITS:
+            total = sum(count for _, count in counts)
+            groups = {0: sorted(random.Random(seed).sample(range(total), min(n, total)))}
+        groups = _places_by_group(groups, counts, bits)
+        if sum(count for found, count in counts if found in groups) <= FEW_ROWS:
+            break
+    if not groups:
+        return df.limit(0)
+    places = F.create_map(*[x for group, own in groups.items() for x in (F.lit(group).cast("bigint"), F.lit(own).cast("array<bigint>"))])
+    own_group = F.shiftrightunsigned("draw", 64 - bits) if bits < 64 else F.col("draw")
+    copies = rows.where(own_group.isin(list(groups))).groupBy(own_group.alias("group"), "draw", "row").count()
+    upto = F.sum("count").over(Window.partitionBy("group").orderBy("draw", "row"))
+    chosen = F.filter(places[F.col("group")], lambda place: (place >= F.col("upto") - F.col("count")) & (place < F.col("upto")))
+    return copies.withColumn("upto", upto).select("row", F.explode(chosen)).select("row.*")
+
+
+def _places_by_group(places: dict[int, list[int]], counts: list[tuple[int, int]], bits: int) -> dict[int, list[int]]:
+    """Places within groups, given those within the groups that the counted ones are parts of."""
+    found: dict[int, list[int]] = {}
+    before: dict[int, int] = {}
+    for group, count in counts:
+        outer = (group % (1 << 64)) >> DRAW_BITS
+        start = before.get(outer, 0)
+        before[outer] = start + count
+        own = places[outer]
+        inside = own[bisect_left(own, start) : bisect_left(own, start + count)]
+        if inside:
+            found[group] = [place - start for place in inside]
+    return found
 
 
 #: Values that stand for a day's deliveries, evenly spread over their ranks.

@@ -321,6 +321,18 @@ def merge_order_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return maintenance.read_stored(spark, warehouse, "order_headers")
 
 
+#: Notations found in documents that were set aside.
+MENDED = xml_feed.Notation(("dd/MM/yyyy HH:mm",), grouped_amounts=True)
+
+
+def redeliver_mended_orders(spark: SparkSession, base_dir: str, notation: xml_feed.Notation = MENDED) -> DataFrame:
+    """Orders regained from delivered documents whose times or amounts are in another notation."""
+    warehouse = fresh_dir(spark, "warehouse")
+    maintenance.load_order_tables(tables.order_lines(spark, base_dir), warehouse)
+    maintenance.merge_order_documents(tables.order_feed_files(spark, base_dir), warehouse)
+    return maintenance.redeliver_mended_orders(spark, warehouse, notation)
+
+
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace customers, headers and items in a new warehouse and run both reports."""
     return maintenance.full_refresh(
