@@ -76,15 +76,19 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _pairs(string: Column) -> Column:
+    """Each character with the one after it, in one pass over the string."""
+    return F.regexp_extract_all(string, F.lit("(?=(..))"), F.lit(1))
+
+
 def fit_ratio(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of a character after another, from ``string, is_random`` samples.
 
     The table has one entry for each pair of characters, so its size is fixed. Pairs
     seldom seen lean on how frequent the second character is by itself.
     """
-    steps = F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring("string", i, F.lit(2)))
     pairs = (
-        samples.filter(F.length("string") > 1).select("is_random", F.explode(steps).alias("pair"))
+        samples.select("is_random", F.explode(_pairs(F.col("string"))).alias("pair"))
         .groupBy("pair").agg(F.count_if(~F.col("is_random")), F.count_if("is_random")).collect()
     )
     inside = range(FIRST, FIRST + SPAN)
@@ -104,9 +108,8 @@ def fit_ratio(samples: DataFrame) -> list[float]:
 def randomness(string: Column, ratios: list[float]) -> Column:
     """The log-likelihood ratio of a string: above 0 it is more likely random than ordinary."""
     table = F.expr("array(" + ",".join(f"{x:.3f}D" for x in ratios) + ")")
-    steps = F.transform(F.sequence(F.lit(1), F.length(string) - 1), lambda i: F.substring(string, i, F.lit(2)))
     code = lambda pair: (F.ascii(pair) - FIRST) * SPAN + F.ascii(F.substring(pair, 2, 1)) - FIRST
-    return F.aggregate(steps, F.lit(0.0), lambda total, pair: total + F.get(table, code(pair)))
+    return F.aggregate(_pairs(string), F.lit(0.0), lambda total, pair: total + F.get(table, code(pair)))
 
 
 def corpus_samples(docs: DataFrame) -> DataFrame:
