@@ -109,6 +109,10 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
 }
 
 
+#: Measures that are listed for every document.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
 class Rule(NamedTuple):
     """``rejects`` gets the measures named in ``needs``, in that order."""
 
@@ -139,12 +143,21 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: in
         return list(rules)
     part = min(1.0, sample_rows / rows)
     sample = stored(docs.select("text").sample(part, seed=7), "quality-sample")
-    sample.agg(F.sum(F.length("text"))).first()
+
+    def measured(rejects: Column) -> tuple[float, float]:
+        """The share rejected, and the shorter of two runs, since the first one also compiles the plan."""
+        job, seconds = sample.agg(F.coalesce(F.avg(rejects.cast("int")), F.lit(0.0))), []
+        for _ in range(2):
+            start = time.perf_counter()
+            share = job.first()[0]
+            seconds.append(time.perf_counter() - start)
+        return share, min(seconds)
+
+    idle = measured(F.length("text") < 0)[1]  # what any job takes
     value = {}
     for rule in rules:
-        start = time.perf_counter()
-        rejected = sample.agg(F.coalesce(F.avg(rule.on(F.col("text")).cast("int")), F.lit(0.0))).first()[0]
-        value[rule.name] = rejected / (time.perf_counter() - start)
+        rejected, seconds = measured(rule.on(F.col("text")))
+        value[rule.name] = rejected / max(seconds - idle, 0.001)
     return sorted(rules, key=lambda rule: -value[rule.name])
 
 
@@ -159,14 +172,20 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its measures and the verdict of the cascade over them."""
+    """Every document with the reported measures and the verdict of the cascade.
+
+    What no column reports is measured only for documents that the earlier rules let through.
+    """
     docs = documents(spark, tables_dir)
-    ordered = plan_cascade(docs)
-    measured = docs.select("doc_id", *[measure(F.col("text")).alias(name) for name, measure in MEASURES.items()])
-    own = {name: F.col(name) for name in MEASURES}
+    return measured_quality(docs, plan_cascade(docs))
+
+
+def measured_quality(docs: DataFrame, ordered: Sequence[Rule]) -> DataFrame:
+    measured = docs.select("doc_id", "text", *[MEASURES[name](F.col("text")).alias(name) for name in REPORTED])
+    own = {name: F.col(name) if name in REPORTED else measure(F.col("text")) for name, measure in MEASURES.items()}
     base = {rule.name: rule.over(own) for rule in RULES if rule.name in ("few_words", "repeated_words")}
     first = F.coalesce(*[F.when(rule.over(own), F.lit(rule.name)) for rule in ordered])
     return measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", *REPORTED,
         (base["few_words"] | base["repeated_words"]).alias("base_failed"), first.isNull().alias("kept"),
     )
