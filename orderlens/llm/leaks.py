@@ -3,7 +3,8 @@
 Latent semantic retrieval: a randomised singular value decomposition of the
 benchmark's TF-IDF passages gives every passage a short vector. Each group of at
 most ``RANK`` items has a latent space of its own, with as many dimensions as items,
-so that no part of an item's weight is lost however large the benchmark is. Documents are
+so that no part of an item's weight is lost however large the benchmark is. Items longer than
+``PIECE`` words lie there in pieces, since a short passage can't be close to a long item. Documents are
 cut into overlapping passages, and a passage whose vector is close to an item's
 is a candidate. Candidates are checked word by word: the longest common
 subsequence with the item must cover most of the item, and most of its answer,
@@ -34,7 +35,9 @@ from orderlens.llm.words import Words, hash_words, slices
 
 #: Words of a passage and from one passage to the next.
 PASSAGE, STEP = 32, 16
-#: Items that share a latent space, and its dimensions, at most; items searched at once, and characters of them after which a block ends.
+#: Most words of an item that are compared with a passage as one.
+PIECE = 64
+#: Items or pieces that share a latent space, and its dimensions, at most; items searched at once, and characters of them after which a block ends.
 RANK, ITEMS, ITEM_CHARS = 256, 5000, 2_000_000
 #: Least cosine of a candidate; least share of an item and of its answer found in order.
 CLOSE, COVERED, ANSWERED = 0.3, 0.6, 0.5
@@ -53,12 +56,14 @@ class Group(NamedTuple):
 
 
 class Index(NamedTuple):
-    """A block of items: its ``words`` (sorted hashes) with their weights, and its items in groups."""
+    """A block of items: its ``words`` (sorted hashes) with their weights, and pieces of items in groups.
+    ``pieces`` has the item of each piece and the piece's first word in it."""
 
     words: np.ndarray
     idf: np.ndarray
     unknown_idf: float
     groups: list[Group]
+    pieces: list[tuple[int, int]]
     ids: list[int]
     texts: list[np.ndarray]
     answers: list[np.ndarray]
@@ -140,12 +145,15 @@ def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> In
     known = np.unique(np.concatenate(texts))
     seen, n_docs = document_frequencies(docs, known)
     idf = np.log((n_docs + 2) / (seen + 1))
-    rows = []
-    for text in texts:
-        own, counts = np.unique(np.searchsorted(known, text), return_counts=True)
+    rows, pieces = [], []
+    for i, text in enumerate(texts):
+        cuts = np.linspace(0, len(text), -(-len(text) // PIECE) + 1).astype(int).tolist()
+        pieces += [(i, first) for first in cuts[:-1]]
+    for (i, first), (following, end) in zip(pieces, [*pieces[1:], (-1, 0)]):
+        own, counts = np.unique(np.searchsorted(known, texts[i][first : end if following == i else None]), return_counts=True)
         weights = counts * idf[own]
         rows.append((own, weights / max(np.linalg.norm(weights), 1e-9)))
-    return Index(known, idf, float(np.log(n_docs + 2)), latent_spaces(docs.sparkSession, rows), ids, texts, answers)
+    return Index(known, idf, float(np.log(n_docs + 2)), latent_spaces(docs.sparkSession, rows), pieces, ids, texts, answers)
 
 
 def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
@@ -161,7 +169,7 @@ def common_subsequence(one: np.ndarray, two: np.ndarray) -> int:
 
 
 def candidates(words: Words, index: Index) -> Iterator[tuple[int, int, int, float]]:
-    """``text, start, item, cosine`` of the passages that are close to an item, for each item in the order of the texts.
+    """``text, start, piece, cosine`` of the passages that are close to a piece of an item, in the order of the texts for each piece.
 
     The cosine of a passage with any item of a group is at most the square root of the share
     that words of the group have in its squared weights, so others are passed over.
@@ -196,6 +204,15 @@ def candidates(words: Words, index: Index) -> Iterator[tuple[int, int, int, floa
                 yield int(text[some[i]]), int(starts[some[i]]), group.first + item, float(cosines[i, item])
 
 
+def surroundings(start: int, first: int, length: int) -> tuple[int, int, int]:
+    """Where an item of so many words may stand if the passage at ``start`` is close to its piece from word ``first`` on:
+    first and last place, and how far apart two passages must be for it to stand elsewhere."""
+    if length <= PIECE:
+        return start - length, start + PASSAGE + length, 1
+    apart = max(PIECE, length // 4)  # words may have been put in or left out before the piece
+    return start - first - 2 * apart, start - first + length + 2 * apart, apart
+
+
 def search(docs: DataFrame, index: Index) -> DataFrame:
     """``doc_id, item_id, covered, answered, cosine``: the best match of each item in each document."""
     names = ["doc_id", "item_id", "covered", "answered", "cosine"]
@@ -205,9 +222,15 @@ def search(docs: DataFrame, index: Index) -> DataFrame:
             for few in slices(batch, "text"):
                 words = lower_words(few.column("text"))
                 best: dict[tuple[int, int], tuple] = {}
-                for doc, start, item, cosine in candidates(words, index):
+                seen: set[tuple[int, int, int]] = set()
+                for doc, start, piece, cosine in candidates(words, index):
+                    item, first = index.pieces[piece]
                     text, answer = index.texts[item], index.answers[item]
-                    near = words.hashes[max(words.splits[doc], start - len(text)) : min(words.splits[doc + 1], start + PASSAGE + len(text))]
+                    begin, end, apart = surroundings(start, first, len(text))
+                    if (doc, item, begin // apart) in seen:
+                        continue
+                    seen.add((doc, item, begin // apart))
+                    near = words.hashes[max(words.splits[doc], begin) : max(words.splits[doc], min(words.splits[doc + 1], end))]
                     covered = common_subsequence(text, near) / len(text)
                     if covered >= COVERED and covered > best.get((doc, item), (0,))[0]:
                         best[doc, item] = (covered, common_subsequence(answer, near) / len(answer), cosine)
