@@ -2,9 +2,10 @@
 
 A passage is classified by logistic regression on hashed word and word-pair
 counts. The classes are the licence families and ordinary text. The probability
-that a family must reach is calibrated on ordinary paragraphs kept out of the
-training, and a prediction counts only if the passage also holds most of the
-word pairs of one of the family's notices.
+of a licence that a passage must reach is calibrated on ordinary paragraphs kept out of the
+training, and it counts only if the passage also holds most of the
+word pairs of a notice. Its family is the one whose notice it is nearest to among those with the same
+telling words, such as Lesser, ShareAlike or the version; with other telling words it is ``unknown``.
 
 Passages may run over the ends of lines, since notices are often wrapped, but not
 over a blank line. Only those that hold enough word pairs of a notice can count, so
@@ -41,18 +42,39 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
-    "gpl-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    ),
+    "isc": ("Released under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "mpl-2.0": ("Licensed under the Mozilla Public License, version 2.0.", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     "bsd": (
         "Released under the BSD 3-Clause License.",
+        "Released under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
-    "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "cc-by-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "all-rights-reserved": ("All rights reserved.",),
 }
+#: Licences whose notices differ only in a name and a version.
+GNU = {
+    "gpl-2.0": ("General", "2"), "gpl-3.0": ("General", "3"), "agpl-3.0": ("Affero General", "3"),
+    "lgpl-2.0": ("Library General", "2"), "lgpl-2.1": ("Lesser General", "2.1"), "lgpl-3.0": ("Lesser General", "3"),
+}
+CREATIVE_COMMONS = {
+    "by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives", "by-nc": "Attribution-NonCommercial",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+NOTICES |= {
+    family: (
+        f"This work is licensed under the GNU {name} Public License, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License "
+        f"as published by the Free Software Foundation, either version {version} of the License",
+    )
+    for family, (name, version) in GNU.items()
+}
+NOTICES |= {
+    f"cc-{short}-4.0": (f"Licensed under CC {short.upper()} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+    for short, name in CREATIVE_COMMONS.items()
+}
+UNKNOWN = "unknown"
+#: Words that tell families with similar notices apart.
+TELLING = "affero lesser library sharealike sa noderivatives nd noncommercial nc 1 2 3 4"
 FEATURES = 4096
 #: Ordinary paragraphs of the corpus, and variations of each notice, that the classifier is fitted on.
 ORDINARY, VARIATIONS = 2500, 80
@@ -65,23 +87,33 @@ def features(hashes: np.ndarray) -> np.ndarray:
 
 
 class Classifier(NamedTuple):
-    """``weights`` has a row for each feature and a column for each family, ordinary text last."""
+    """``weights`` has a row for each feature and a column for each family, ordinary text last.
+
+    ``shares`` has a row for each notice and a column for each of the sorted word ``pairs``: the part of the notice
+    that the pair is. ``marks`` tells which of the ``telling`` words each notice holds.
+    """
 
     families: list[str]
     weights: np.ndarray
     bias: np.ndarray
     least: float
     notices: list[tuple[int, np.ndarray]]
+    pairs: np.ndarray
+    shares: np.ndarray
+    telling: np.ndarray
+    marks: np.ndarray
 
     def probabilities(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         scores = sums / np.sqrt(np.maximum(counts, 1))[:, None] + self.bias
         scores = np.exp(scores - scores.max(1, keepdims=True))
         return scores / scores.sum(1, keepdims=True)
 
-    def confirmed(self, family: int, hashes: np.ndarray) -> float:
-        """The largest share of a notice of the family that the passage holds."""
-        own = runs(hashes, 2)
-        return max(float(np.isin(pairs, own).mean()) for of, pairs in self.notices if of == family)
+    def nearest(self, hashes: np.ndarray) -> tuple[int, float]:
+        """The family of the notice that the passage holds most of, and how much; -1 if the telling words fit no such notice."""
+        share = self.shares[:, np.isin(self.pairs, runs(hashes, 2))].sum(1)
+        fitting = np.where((self.marks == np.isin(self.telling, hashes)).all(1), share, 0)
+        best = int(fitting.argmax())
+        return (self.notices[best][0], float(fitting[best])) if fitting[best] >= CONFIRMED else (-1, float(share.max()))
 
     def passages(self, hashes: np.ndarray, paragraph: np.ndarray) -> list[tuple[int, int]]:
         """``start, end`` of passages that may hold enough of a notice; ``paragraph`` numbers the one of each word."""
@@ -99,20 +131,18 @@ class Classifier(NamedTuple):
         return sorted(found)
 
     def judged(self, hashes: np.ndarray, paragraph: np.ndarray) -> list[tuple[int, int, float, float]]:
-        """``start, family, probability, notice_share`` of each notice."""
+        """``start, family, probability, notice_share`` of each notice; of an unknown family (-1) the probability that it is a licence."""
         passages = self.passages(hashes, paragraph)
         if not passages:
             return []
         own = [features(hashes[a:b]) for a, b in passages]
         chances = self.probabilities(np.array([self.weights[x].sum(0) for x in own]), np.array([len(x) for x in own]))
-        family = chances[:, :-1].argmax(1).tolist()
-        likely = [(a, b, k, float(p[k])) for (a, b), k, p in zip(passages, family, chances) if p[k] >= self.least]
-        shares = [(self.confirmed(k, hashes[a:b]), a, b, k, p) for a, b, k, p in likely]
+        likely = [(a, b, p, *self.nearest(hashes[a:b])) for (a, b), p in zip(passages, chances) if 1 - p[-1] >= self.least]
         taken, kept = np.zeros(len(hashes), bool), []
-        for share, a, b, k, p in sorted(shares, key=lambda x: (-x[0], x[2] - x[1], x[1])):
+        for a, b, p, k, share in sorted(likely, key=lambda x: (x[3] < 0, -x[4], x[1] - x[0], x[0])):
             if share >= CONFIRMED and not taken[a:b].any():
                 taken[a:b] = True
-                kept.append((a, k, p, share))
+                kept.append((a, k, float(p[k] if k >= 0 else 1 - p[-1]), share))
         return sorted(kept)
 
 
@@ -155,9 +185,13 @@ def train(ordinary: Sequence[str], notices: Mapping[str, Sequence[str]] = NOTICE
         slope = share * scores / scores.sum(1, keepdims=True) - wanted_share
         weights -= 4.0 * (x.T @ slope + 1e-5 * weights)
         bias -= 1.0 * slope.sum(0)
-    model = Classifier(families, weights, bias, 0.5, pairs)
+    every = np.unique(np.concatenate([p for _, p in pairs]))
+    shares = np.array([np.isin(every, p) / len(np.unique(p)) for _, p in pairs])
+    telling = next(paragraphs(pa.array([TELLING])))
+    marks = np.array([np.isin(telling, words) for _, words in exact])
+    model = Classifier([*families, UNKNOWN], weights, bias, 0.5, pairs, every, shares, telling, marks)
     if held_out:
-        unknown = model.probabilities(table(held_out) @ weights, np.ones(len(held_out)))[:, :-1].max()
+        unknown = model.probabilities(table(held_out) @ weights, np.ones(len(held_out)))[:, :-1].sum(1).max()
         model = model._replace(least=float(min(max(0.5, unknown), 0.9)))
     return model
 
