@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from orderlens.sources import csv_feed, tables, xml_feed
@@ -61,6 +62,14 @@ def test_only_ok_documents_give_lines(doc_frame):
     assert all(r.order_date_time == dt.datetime(2026, 1, 3, 21, 42, 14) for r in lines if r.order_date_time)
 
 
+@pytest.mark.parametrize("read", [xml_feed.scan_xml_documents, xml_feed.order_elements, xml_feed.complete_order_elements])
+def test_orders_leave_a_task_a_few_documents_at_a_time(read):
+    # Made up: each document is a little over half of what leaves together.
+    text = f"<orders>{order() * (xml_feed.TOGETHER // len(order()) // 2 + 1)}</orders>"
+    given = iter([pa.array([text, None, text]), pa.array([text] * 4)])
+    assert [len(x) for x in read.func(given)] == [3, 2, 2]
+
+
 def _brute_force_lines(content):
     root = ET.fromstring(content)
     out = []
