@@ -45,6 +45,18 @@ def test_xml_roundtrip_is_exact(spark, odd_dir):
     assert got == want
 
 
+def test_xml_files_hold_few_lines_each(spark, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 50)
+    folder = tempfile.mkdtemp(prefix="orderlens-xml-")
+    lines = spark.range(3000).selectExpr(
+        "concat('O', id) order_id", "id mobile_number", "timestamp_ntz'2026-01-01 10:00:00' order_date_time",
+        "'S' sku_id", "id sku_count", "cast(5 as decimal(18,2)) total_amount",
+    )
+    files.write_order_lines_xml(lines, folder)
+    per_file = files.read_order_lines_xml(spark, folder).groupBy("_metadata.file_path").count().collect()
+    assert max(r["count"] for r in per_file) == 50 and sum(r["count"] for r in per_file) == 3000
+
+
 def test_order_files_guard_refuses_truncated_files(spark):
     folder = tempfile.mkdtemp(prefix="orderlens-xml-")
     good = ("<orders><order><order_id>A</order_id><mobile_number>1</mobile_number>"
