@@ -12,6 +12,7 @@ documents hold.
 
 The attention model learns from all training documents, long ones too. In each of ``PASSES``
 passes every task trains a copy of the model on its own documents, and the copies are averaged.
+Texts are encoded once; the passes and the scoring read their stored ids.
 
 Defined results: a null text counts as an empty one, which is the end token alone; repeated rows are
 scored alike and each counts in training; an empty table gives an empty result.
@@ -57,12 +58,10 @@ class Counts(NamedTuple):
     documents: int
 
 
-def subwords(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts one after the other, each between two edges, and how many each has."""
-    low = pc.ascii_lower(pc.fill_null(texts, "")).to_pylist()
-    found = encoder(tokenizer_file, "<u2").encode(low)
-    edge = np.array([EDGE], "<u2").tobytes()
-    return np.frombuffer(b"".join([edge + x + edge for x in found]), "<u2").astype(np.int64), np.array([len(x) // 2 + 2 for x in found], np.int64)
+def numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All 16-bit numbers of a binary column one after the other, and how many each row has."""
+    lengths = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 2
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").astype(np.int64), lengths
 
 
 def look_up(sorted_words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,37 +73,59 @@ def look_up(sorted_words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, n
     return known, at[known]
 
 
-def count_corpus(docs: DataFrame, common: np.ndarray, tokenizer_file: str) -> Counts:
-    """Counts of common words and of subword ids; a task returns one row for each."""
-    size = len(common)
+def encoded(docs: DataFrame, common: np.ndarray, tokenizer_file: str) -> DataFrame:
+    """Each document with its size in bytes, its number of words and the end, the places of its words in ``common``, and its subword ids between two edges."""
+    edge = np.array([EDGE], "<u2").tobytes()
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size + IDS + 2, np.int64)
         for batch in batches:
             for few in slices(batch, "text"):
                 words = hash_words(few.column("text"), lower=True)
-                total[:size] += np.bincount(look_up(common, words.hashes)[1], minlength=size)
-                total[size : size + IDS] += np.bincount(subwords(few.column("text"), tokenizer_file)[0], minlength=IDS)
-                total[-2:] += len(words.hashes), few.num_rows
+                known, at = look_up(common, words.hashes)
+                cuts = np.concatenate([[0], np.cumsum(known)])[words.splits] * 2
+                places = at.astype("<u2").tobytes()
+                ids = encoder(tokenizer_file, "<u2").encode(pc.ascii_lower(pc.fill_null(few.column("text"), "")).to_pylist())
+                columns = [
+                    *[few.column(x) for x in ("doc_id", "row_key", "held_out")], pc.binary_length(few.column("text")).cast("int64"), pa.array(np.diff(words.splits) + 1),
+                    pa.array([places[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()), pa.array([edge + x + edge for x in ids], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "held_out", "size", "n_tokens", "common", "ids"])
+
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, held_out boolean, size long, n_tokens long, common binary, ids binary"
+    return stored(docs.select("doc_id", "row_key", "held_out", "text").mapInArrow(local, columns), "subword-ids")
+
+
+def count_corpus(texts: DataFrame, common: np.ndarray) -> Counts:
+    """Counts of common words and of subword ids in encoded documents; a task returns one row for each."""
+    size = len(common)
+
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + IDS + 2, np.int64)
+        for batch in batches:
+            for few in slices(batch, "size"):
+                total[:size] += np.bincount(numbers(few.column("common"))[0], minlength=size)
+                total[size : size + IDS] += np.bincount(numbers(few.column("ids"))[0], minlength=IDS)
+                total[-2:] += pc.sum(few.column("n_tokens")).as_py() - few.num_rows, few.num_rows
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["place", "n"])
 
     total = np.zeros(size + IDS + 2, np.int64)
-    for place, n in docs.filter("not held_out").select("text").mapInArrow(local, "place long, n long").groupBy("place").agg(F.sum("n")).collect():
+    learned = texts.filter("not held_out").select("size", "n_tokens", "common", "ids")
+    for place, n in learned.mapInArrow(local, "place long, n long").groupBy("place").agg(F.sum("n")).collect():
         total[place] = n
     of_ids = total[size : size + IDS]
     of_ids[EDGE] -= total[-1]  # each text begins with one that isn't predicted
     return Counts(common, total[:size], of_ids, int(total[-2]), int(total[-1]))
 
 
-def fit_attention(docs: DataFrame, of_ids: np.ndarray, tokenizer_file: str) -> attention.Model:
-    """The attention model, trained where the training documents are.
+def fit_attention(texts: DataFrame, of_ids: np.ndarray) -> attention.Model:
+    """The attention model, trained where the encoded training documents are.
 
     A number of the model moves by the mean of its moves in all tasks, weighted by the squared
     slopes that it met there, so an id that few tasks have seen learns as much from them.
     """
     model = attention.untrained(of_ids)
-    texts = docs.filter("not held_out").select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    texts = texts.filter("not held_out").select("size", "ids").coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     flat = lambda parts: np.concatenate([x.ravel() for x in parts])
 
     def averaged(table: pa.Table) -> pa.Table:
@@ -116,8 +137,8 @@ def fit_attention(docs: DataFrame, of_ids: np.ndarray, tokenizer_file: str) -> a
         def learned(batches: Iterator[pa.RecordBatch], model: attention.Model = model) -> Iterator[pa.RecordBatch]:
             learner = attention.Learner(model)
             for batch in batches:
-                for few in slices(batch, "text", 1 << 20):
-                    learner.learn(*subwords(few.column("text"), tokenizer_file))
+                for few in slices(batch, "size", 1 << 20):
+                    learner.learn(*numbers(few.column("ids")))
             weight = flat(learner.squares)
             moved = (flat(learner.model[:3]) - flat(model[:3])) * weight
             for i, (a, b) in enumerate(zip(np.array_split(moved, PIECES), np.array_split(weight, PIECES))):
@@ -187,8 +208,10 @@ def score_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     picked = learned.select("text").sample(min(1.0, 1.2 * SAMPLE_ROWS / max(docs.count(), 1)), seed=13).limit(SAMPLE_ROWS).collect()
     sample = pa.array([r[0] for r in picked], pa.string())
     found, often = np.unique(hash_words(sample, lower=True).hashes, return_counts=True)
-    counts = count_corpus(docs, np.sort(found[np.argsort(-often, kind="stable")][:COMMON]), tokenizer_file)
-    model = fit_attention(docs, counts.of_ids, tokenizer_file)
+    common = np.sort(found[np.argsort(-often, kind="stable")][:COMMON])
+    texts = encoded(docs, common, tokenizer_file)
+    counts = count_corpus(texts, common)
+    model = fit_attention(texts, counts.of_ids)
 
     rare = stored(rare_words(docs, counts), "rare-words")
     distinct = rare.agg(F.coalesce(F.sum("n_distinct"), F.lit(0))).first()[0] + np.count_nonzero(counts.of_common) + (counts.documents > 0)
@@ -198,18 +221,16 @@ def score_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for few in slices(batch, "text", 1 << 20):
-                words = hash_words(few.column("text"), lower=True)
-                known, at = look_up(counts.common, words.hashes)
-                owner = np.repeat(np.arange(few.num_rows), np.diff(words.splits))[known]
+            for few in slices(batch, "size", 1 << 20):
+                at, n_common = numbers(few.column("common"))
+                owner = np.repeat(np.arange(few.num_rows), n_common)
                 logs = np.bincount(owner, logs_of_common[at], few.num_rows) + np.log10(counts.documents + 1.0)
                 n_known = np.bincount(owner, counts.of_common[at] > 0, few.num_rows).astype(np.int64) + (counts.documents > 0)
-                score = attention.score(model, *subwords(few.column("text"), tokenizer_file))
-                columns = [few.column("doc_id"), few.column("row_key"), few.column("held_out"), np.diff(words.splits) + 1, n_known, logs, score]
-                yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], ["doc_id", "row_key", "held_out", "n_tokens", "own_known", "own_logs", "score"])
+                columns = [*[few.column(x) for x in ("doc_id", "row_key", "held_out", "n_tokens")], *map(pa.array, (n_known, logs, attention.score(model, *numbers(few.column("ids")))))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "held_out", "n_tokens", "own_known", "own_logs", "score"])
 
     columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key long, held_out boolean, n_tokens long, own_known long, own_logs double, score double"
-    scores = docs.select("doc_id", "row_key", "held_out", "text").mapInArrow(scored, columns)
+    scores = texts.mapInArrow(scored, columns)
     copies = F.count("*").over(Window.partitionBy("row_key"))  # repeated rows have been added up
     joined = scores.withColumn("copies", copies).join(rare.drop("n_distinct"), "row_key", "left")
     share = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0))

@@ -89,8 +89,9 @@ def runs(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices with about ``most`` bytes of text each."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """``batch`` in slices with about ``most`` bytes of text each; ``column`` holds the texts or their sizes."""
+    sizes = batch.column(column)
+    sizes = pc.fill_null(sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
     at = 0
     while at < batch.num_rows:
