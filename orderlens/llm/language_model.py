@@ -7,8 +7,8 @@ probability of its subword ids under a causal self-attention model (see
 
 Word counts are too many to send around. Tasks keep the ``COMMON`` most frequent words
 to themselves; all others go to buckets by hash, and each bucket counts its words
-and answers every document with one sum. So no bucket receives a word that most
-documents hold.
+and answers with one sum for each document that has some. So no bucket receives a word that most
+documents hold. Questions and answers travel in rows of many documents.
 
 The attention model learns from all training documents, long ones too. In each of ``PASSES``
 passes every task trains a copy of the model on its own documents, and the copies are averaged.
@@ -27,12 +27,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm import attention
+from orderlens.llm.subwords import subwords
 from orderlens.llm.text import documents, stored
-from orderlens.llm.token_files import encoder
 from orderlens.llm.words import hash_words, slices
 
 #: Words counted in every task, and training documents that they are chosen on.
@@ -84,7 +85,7 @@ def encoded(docs: DataFrame, common: np.ndarray, tokenizer_file: str) -> DataFra
                 known, at = look_up(common, words.hashes)
                 cuts = np.concatenate([[0], np.cumsum(known)])[words.splits] * 2
                 places = at.astype("<u2").tobytes()
-                ids = encoder(tokenizer_file, "<u2").encode(pc.ascii_lower(pc.fill_null(few.column("text"), "")).to_pylist())
+                ids = subwords(tokenizer_file).encode(few.column("text"), words)
                 columns = [
                     *[few.column(x) for x in ("doc_id", "row_key", "held_out")], pc.binary_length(few.column("text")).cast("int64"), pa.array(np.diff(words.splits) + 1),
                     pa.array([places[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()), pa.array([edge + x + edge for x in ids], pa.binary()),
@@ -152,14 +153,19 @@ def fit_attention(texts: DataFrame, of_ids: np.ndarray) -> attention.Model:
     return model
 
 
-def rare_words(docs: DataFrame, counts: Counts) -> DataFrame:
-    """``row_key, logs, n_known, n_distinct``: a part of each document's sum for each bucket of words.
+def joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def rare_answers(docs: DataFrame, counts: Counts) -> DataFrame:
+    """The sums over documents' rare words in each bucket, one row for each bucket and part of the documents.
 
     ``n_distinct`` adds up to the number of different rare words in training documents.
     """
     buckets = counts.words // WORDS_TOGETHER + 1
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
         for batch in batches:
             for few in slices(batch, "text", 8 << 20):
                 words = hash_words(few.column("text"), lower=True)
@@ -175,29 +181,42 @@ def rare_words(docs: DataFrame, counts: Counts) -> DataFrame:
                 for a, b in zip(cuts, [*cuts[1:], len(keys)]):
                     of = np.flatnonzero(np.diff(owner[a:b], prepend=-1))
                     own = owner[a:b][of]
-                    rows.append((int(bucket[a]), keys[a:b].tobytes(), row_keys[own].tobytes(), np.diff(of, append=b - a).astype(np.int32).tobytes(), held[own].astype(np.uint8).tobytes()))
+                    rows.append((int(bucket[a]), part, keys[a:b].tobytes(), row_keys[own].tobytes(), np.diff(of, append=b - a).astype(np.int32).tobytes(), held[own].astype(np.uint8).tobytes()))
+                part += 1
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 4))], ["bucket", "words", "row_keys", "counts", "held"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), *[pa.binary()] * 4))], ["bucket", "part", "words", "row_keys", "counts", "held"])
 
     def answered(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        words, row_keys, lengths, held = joined("words", np.uint64), joined("row_keys", np.int64), joined("counts", np.int32), joined("held", np.uint8)
+        words, lengths, held = joined(table, "words", np.uint64), joined(table, "counts", np.int32), joined(table, "held", np.uint8)
         order = np.argsort(words, kind="stable")
         cuts = np.flatnonzero(np.diff(words[order], prepend=~words[order][:1]))
         seen = np.add.reduceat((np.repeat(held, lengths)[order] == 0).astype(np.int64), cuts)
         each = np.empty(len(words), np.int64)
         each[order] = np.repeat(seen, np.diff(cuts, append=len(words)))
         starts = np.cumsum(lengths) - lengths
-        distinct = np.zeros(len(row_keys), np.int64)
+        logs, known = np.add.reduceat(np.log10(each + 1.0), starts), np.add.reduceat(each > 0, starts, dtype=np.int32)
+        ends = np.cumsum(pc.binary_length(table.column("held")).to_numpy())
+        by_part = lambda sums: pa.array([sums[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary())
+        distinct = np.zeros(len(ends), np.int64)
         distinct[0] = np.count_nonzero(seen)
-        return pa.table({
-            "row_key": row_keys, "logs": np.add.reduceat(np.log10(each + 1.0), starts),
-            "n_known": np.add.reduceat((each > 0).astype(np.int64), starts), "n_distinct": distinct,
-        })
-
-    rows = docs.select("row_key", "held_out", "text").mapInArrow(sent, "bucket long, words binary, row_keys binary, counts binary, held binary")
-    parts = rows.groupBy("bucket").applyInArrow(answered, "row_key long, logs double, n_known long, n_distinct long")
-    return parts.groupBy("row_key").agg(*[F.sum(x).alias(x) for x in ("logs", "n_known", "n_distinct")])
+        return pa.table({"part": table.column("part"), "row_keys": table.column("row_keys"), "logs": by_part(logs), "n_known": by_part(known), "n_distinct": distinct})
+
+    asked = docs.select("row_key", "held_out", "text").mapInArrow(sent, "bucket long, part long, words binary, row_keys binary, counts binary, held binary")
+    return asked.groupBy("bucket").applyInArrow(answered, "part long, row_keys binary, logs binary, n_known binary, n_distinct long")
+
+
+def rare_words(docs: DataFrame, counts: Counts) -> DataFrame:
+    """``row_key, logs, n_known, n_distinct``: the answers of all buckets added up for each document."""
+
+    def added(table: pa.Table) -> pa.Table:
+        row_keys, at = np.unique(joined(table, "row_keys", np.int64), return_inverse=True)
+        distinct = np.zeros(len(row_keys), np.int64)
+        distinct[0] = pc.sum(table.column("n_distinct")).as_py()
+        known = np.bincount(at, joined(table, "n_known", np.int32)).astype(np.int64)
+        return pa.table({"row_key": row_keys, "logs": np.bincount(at, joined(table, "logs", np.float64)), "n_known": known, "n_distinct": distinct})
+
+    sums = rare_answers(docs, counts).groupBy("part").applyInArrow(added, "row_key long, logs double, n_known long, n_distinct long")
+    return sums.groupBy("row_key").agg(*[F.sum(x).alias(x) for x in ("logs", "n_known", "n_distinct")])  # repeated rows may be in several parts
 
 
 def score_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

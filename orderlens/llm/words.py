@@ -51,6 +51,17 @@ class Words(NamedTuple):
     texts: np.ndarray
 
 
+def hash_spans(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each of the spans of one byte or more that stand one after the other in ``letters``."""
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    codes = PLACE_CODE[place & 255]
+    if lengths.max() > 256:
+        codes = codes * ((place >> 8).astype(np.uint64) * np.uint64(2) + np.uint64(1))
+    sums = np.add.reduceat(BYTE_CODE[letters] * codes, first)
+    return mix(sums + lengths.astype(np.uint64) * ODD)
+
+
 def hash_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = IN_WORD) -> Words:
     """The words of all texts; ``in_word`` tells for each byte whether words hold it (a space must not be one)."""
     closed = pc.binary_join_element_wise(pc.fill_null(texts, ""), " ", "")  # no word runs on into the next text
@@ -67,14 +78,7 @@ def hash_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = IN_WO
     letters = data[inside.view(bool)]
     if lower:
         letters = LOWER[letters]
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(len(letters)) - np.repeat(first, lengths)
-    codes = PLACE_CODE[place & 255]
-    if lengths.max() > 256:
-        codes = codes * ((place >> 8).astype(np.uint64) * np.uint64(2) + np.uint64(1))
-    sums = np.add.reduceat(BYTE_CODE[letters] * codes, first)
-    return Words(mix(sums + lengths.astype(np.uint64) * ODD), splits, data, starts, ends, offsets[:-1] - offsets[0])
+    return Words(hash_spans(letters, ends - starts), splits, data, starts, ends, offsets[:-1] - offsets[0])
 
 
 def runs(hashes: np.ndarray, width: int) -> np.ndarray:
